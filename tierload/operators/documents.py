@@ -51,12 +51,15 @@ def flatten_documents(
     objects: Mapping[str, Sequence[str]] = ORDER_OBJECTS,
     items: tuple[str, Sequence[str]] = ORDER_ITEMS,
     valid_only: bool = True,
+    position: str | None = None,
 ) -> DataFrame:
     """One flat text row per element of the `items` array of each valid document.
 
     Keys match ignoring case; values are string content, another scalar's
     JSON text, or NULL. Documents that are not one valid JSON object give no
     rows (pass `valid_only=False` when the caller has already filtered).
+    With `position`, a column of that name holds the element's index in the
+    array (NULL for a document whose array is empty or absent).
     """
     src = df.where(is_json_object(payload)) if valid_only else df
     array_name, item_fields = items
@@ -66,13 +69,12 @@ def flatten_documents(
         *[json_map(field_ci(F.col("__top"), o)).alias(f"__o_{o}") for o in objects],
         F.transform(json_array(field_ci(F.col("__top"), array_name)), lambda e: json_map(e)).alias("__items"),
     )
-    exploded = parts.select(
-        *keep,
-        *[F.col(f"__o_{o}") for o in objects],
-        F.explode_outer("__items").alias("__item"),
-    )
+    generator = (F.posexplode_outer("__items").alias(position, "__item") if position
+                 else F.explode_outer("__items").alias("__item"))
+    exploded = parts.select(*keep, *[F.col(f"__o_{o}") for o in objects], generator)
     return exploded.select(
         *keep,
+        *([position] if position else []),
         *[field_ci(F.col(f"__o_{o}"), f).alias(f"{o}_{f}") for o, fields in objects.items() for f in fields],
         *[field_ci(F.col("__item"), f).alias(f"{array_name}_{f}") for f in item_fields],
     )

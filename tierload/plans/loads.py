@@ -63,6 +63,7 @@ REFINED_SCHEMA = T.StructType(
                              T.StructField("ref_btch_id", _S)]
 )
 REFINED_COLUMNS = [f.name for f in REFINED_SCHEMA.fields if f.name != "ref_btch_id"]
+AUDIT_PARTITIONS = ("obj_nm", "dta_lyr_nm", "btch_id")
 QUARANTINE_MESSAGE = "payload is not a valid JSON document"
 NOT_AVAILABLE = "N/A"
 
@@ -85,7 +86,7 @@ class LoadTables:
             raw=LayerTable(f"{root}/raw", RAW_SCHEMA),
             error=LayerTable(f"{root}/error", ERROR_SCHEMA),
             refined=LayerTable(f"{root}/refined", REFINED_SCHEMA, ("ref_btch_id",)),
-            audit=LayerTable(f"{root}/audit", au.AUDIT_SCHEMA, ("dta_lyr_nm", "btch_id")),
+            audit=LayerTable(f"{root}/audit", au.AUDIT_SCHEMA, AUDIT_PARTITIONS),
         )
 
 
@@ -100,22 +101,22 @@ class HopOutcome:
     extra: dict = field(default_factory=dict)
 
 
-def _now() -> datetime:
+def utc_now() -> datetime:
     return datetime.now(timezone.utc)
 
 
 def audited(spark: SparkSession, tables: LoadTables, ctx: RunContext, layer: str,
             body: Callable[[], HopOutcome], file_name: str | None = None) -> HopOutcome:
     """Run a hop; append its audit row after its data, or a failed row and re-raise."""
-    started = _now()
+    started = utc_now()
     try:
         outcome = body()
     except Exception:
-        row = au.audit_row(spark, ctx, layer, au.FAILED, started, _now(), None, 0, 0, 0, file_name)
+        row = au.audit_row(spark, ctx, layer, au.FAILED, started, utc_now(), None, 0, 0, 0, file_name)
         tables.audit.write_batches(row)
         raise
     if outcome.ran:
-        row = au.audit_row(spark, ctx, layer, au.SUCCESS, started, _now(), outcome.load_time,
+        row = au.audit_row(spark, ctx, layer, au.SUCCESS, started, utc_now(), outcome.load_time,
                            outcome.src, outcome.tgt, outcome.err, file_name)
         tables.audit.write_batches(row)
     return outcome

@@ -119,15 +119,29 @@ class VersionedTable:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(p)
 
-    def write_version(self, spark: SparkSession, df: DataFrame) -> str:
-        """Write `df` as the next version; it is current once committed."""
-        n = len(VERSION_PREFIX)
-        existing = [int(d[n:]) for d in list_dirs(spark, self.root) if d.startswith(VERSION_PREFIX) and d[n:].isdigit()]
-        nxt = (max(existing) + 1) if existing else 1
-        path = f"{self.root}/{VERSION_PREFIX}{nxt:08d}"
-        conform(df, self.schema).write.mode("errorifexists").parquet(path)
+    def version_path(self, number: int) -> str:
+        return f"{self.root}/{VERSION_PREFIX}{number:08d}"
+
+    def committed(self, spark: SparkSession, number: int) -> bool:
+        return path_exists(spark, f"{self.version_path(number)}/_SUCCESS")
+
+    def write_version(self, spark: SparkSession, df: DataFrame, number: int | None = None) -> str:
+        """Write `df` as a version (by default the next one); it is current once committed.
+
+        An explicit number makes the write repeatable: a retry rewrites the same
+        uncommitted version folder, which no reader uses.
+        """
+        if number is None:
+            n = len(VERSION_PREFIX)
+            existing = [int(d[n:]) for d in list_dirs(spark, self.root) if d.startswith(VERSION_PREFIX) and d[n:].isdigit()]
+            number = (max(existing) + 1) if existing else 1
+        path = self.version_path(number)
+        conform(df, self.schema).write.mode("overwrite").parquet(path)
         return path
 
+    def read_version(self, spark: SparkSession, number: int) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.version_path(number))
+
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
