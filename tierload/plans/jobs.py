@@ -28,7 +28,7 @@ from tierload.operators import versions as vs
 from tierload.plans import loads
 from tierload.plans.replay import replay_batches
 from tierload.plans.routing import read_routed, route_topics
-from tierload.session import new_work_dir, use_utc
+from tierload.session import new_work_dir, spread, use_utc
 from tierload.sources.files import read_delimited, read_lines_without_header, string_schema, write_delimited
 from tierload.sources.tables import LayerTable, VersionedTable, read_parquet_table
 
@@ -63,9 +63,12 @@ TOPIC_TABLES = {"ord-orders": "hist_orders", "ord-shipments": "hist_shipments",
 TOPIC_LIST = ["ord-orders", "ord-shipments", "ord-returns"]
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def _table(spark: SparkSession, tables_dir: str, name: str, heavy: bool = False) -> DataFrame:
+    """A table of the folder; `heavy` marks per-row CPU work (JSON, patterns) that
+    should use every core even when the table arrives as a single split."""
     use_utc(spark)
-    return read_parquet_table(spark, tables_dir, name)
+    df = read_parquet_table(spark, tables_dir, name)
+    return spread(df) if heavy else df
 
 
 # ------------------------------------------------------------ landing and staging
@@ -89,7 +92,7 @@ def cast_currency(spark, tables_dir):
 
 
 def cast_staging_types(spark, tables_dir):
-    return qa.cast_staging_types(_table(spark, tables_dir, "order_staging").select(*qa.STAGING_COLUMNS))
+    return qa.cast_staging_types(_table(spark, tables_dir, "order_staging", heavy=True).select(*qa.STAGING_COLUMNS))
 
 
 def nullify_empty(spark, tables_dir):
@@ -106,15 +109,15 @@ def domain_check(spark, tables_dir):
 
 
 def validate_staging_rows(spark, tables_dir):
-    return qa.validate(_table(spark, tables_dir, "order_staging").select(*qa.STAGING_COLUMNS))
+    return qa.validate(_table(spark, tables_dir, "order_staging", heavy=True).select(*qa.STAGING_COLUMNS))
 
 
 def reject_summary(spark, tables_dir):
-    return qa.reject_summary(_table(spark, tables_dir, "order_staging"))
+    return qa.reject_summary(_table(spark, tables_dir, "order_staging", heavy=True))
 
 
 def record_fingerprint(spark, tables_dir):
-    st = _table(spark, tables_dir, "order_staging")
+    st = _table(spark, tables_dir, "order_staging", heavy=True)
     texts = st.select(record_text(qa.STAGING_COLUMNS).alias("record_text"))
     per_text = texts.groupBy("record_text").agg(F.count(F.lit(1)).alias("copies"))
     return per_text.select("record_text", md5_key("record_text").alias("fingerprint"), "copies")
@@ -226,17 +229,17 @@ def dedup_payload(spark, tables_dir):
 
 
 def json_flatten(spark, tables_dir):
-    hist = _table(spark, tables_dir, "msg_history")
+    hist = _table(spark, tables_dir, "msg_history", heavy=True)
     return doc.flatten_documents(hist, keep=["intgtn_fbrc_msg_id", "ld_jb_nr"])
 
 
 def json_quarantine(spark, tables_dir):
-    hist = _table(spark, tables_dir, "msg_history")
+    hist = _table(spark, tables_dir, "msg_history", heavy=True)
     return doc.quarantine(hist, keep=["intgtn_fbrc_msg_id", "ins_gmt_ts", "ld_jb_nr"])
 
 
 def payload_path_inventory(spark, tables_dir):
-    return doc.payload_paths(_table(spark, tables_dir, "msg_history"))
+    return doc.payload_paths(_table(spark, tables_dir, "msg_history", heavy=True))
 
 
 def duplicate_message_report(spark, tables_dir):
@@ -246,7 +249,7 @@ def duplicate_message_report(spark, tables_dir):
 def _history_hop(spark, tables_dir, name):
     """Run the hist_rw hop over the given history and audit log; outputs go to a new folder."""
     tables = loads.LoadTables.under(new_work_dir(spark, name))
-    outcome = loads.history_to_raw(spark, tables, ORDER_CONTEXT, history=_table(spark, tables_dir, "msg_history"),
+    outcome = loads.history_to_raw(spark, tables, ORDER_CONTEXT, history=_table(spark, tables_dir, "msg_history", heavy=True),
                                    earlier_audit=_table(spark, tables_dir, "load_audit"))
     return tables, outcome
 
@@ -278,7 +281,7 @@ def raw_to_refined(spark, tables_dir):
 
 
 def batch_replay_history(spark, tables_dir):
-    return replay_batches(_table(spark, tables_dir, "msg_history"), ORDER_CONTEXT)
+    return replay_batches(_table(spark, tables_dir, "msg_history", heavy=True), ORDER_CONTEXT)
 
 
 # ------------------------------------------------------------ audit log
@@ -342,7 +345,7 @@ def scd2_replay(spark, tables_dir):
 
 
 def _feed(spark, tables_dir):
-    lines = _table(spark, tables_dir, "partner_feed_lines")
+    lines = _table(spark, tables_dir, "partner_feed_lines", heavy=True)
     return lines, dl.first_lines(lines)
 
 

@@ -27,6 +27,7 @@ from tierload.operators.documents import flatten_documents, to_staging, PREVIEW_
 from tierload.functions.json import is_json_object
 from tierload.operators.quality import ERROR_CODE, ORDER_RULES, cast_staging_types, validate
 from tierload.sources.files import read_text_lines
+from tierload.session import spread
 from tierload.sources.tables import LayerTable
 
 BUSINESS_COLUMNS = [
@@ -296,13 +297,24 @@ def raw_to_refined(spark: SparkSession, tables: LoadTables, ctx: RunContext,
 
 
 def layered_load(spark: SparkSession, landing_folder: str, tables: LoadTables, ctx: RunContext,
-                 custom_sql: str | None = None) -> list[HopOutcome]:
-    """file_to_history, history_to_raw, raw_to_refined in order; a failure stops the run."""
-    return [
-        file_to_history(spark, landing_folder, tables, ctx),
-        history_to_raw(spark, tables, ctx, custom_sql=custom_sql),
-        raw_to_refined(spark, tables, ctx),
-    ]
+                 custom_sql: str | None = None, earlier_history: DataFrame | None = None,
+                 earlier_raw: DataFrame | None = None, earlier_audit: DataFrame | None = None) -> list[HopOutcome]:
+    """file_to_history, history_to_raw, raw_to_refined in order; a failure stops the run.
+
+    `earlier_*` are layers kept elsewhere (read-only) that count as part of the
+    history, raw and audit tables; each later hop sees what earlier hops wrote.
+    """
+    landed = file_to_history(spark, landing_folder, tables, ctx)
+    history = tables.history.read(spark)
+    if earlier_history is not None:
+        history = earlier_history.select(*[f.name for f in HISTORY_SCHEMA.fields]).unionByName(history)
+    to_raw = history_to_raw(spark, tables, ctx, history=spread(history), custom_sql=custom_sql,
+                            earlier_audit=earlier_audit)
+    raw = tables.raw.read(spark)
+    if earlier_raw is not None:
+        raw = earlier_raw.select(*[f.name for f in RAW_SCHEMA.fields]).unionByName(raw)
+    refined = raw_to_refined(spark, tables, ctx, raw=raw, earlier_audit=earlier_audit)
+    return [landed, to_raw, refined]
 
 
 def audit_rows_of_run(spark: SparkSession, tables: LoadTables, ctx: RunContext) -> DataFrame:

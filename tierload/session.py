@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: UTC time, adaptive execution with skew
 # splitting, and no Spark UI server.
@@ -56,3 +56,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make `Dataset.checkpoint()` use the shared folder from the session conf."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy work (JSON parsing, pattern checks) every core.
+
+    A small input can arrive as one split (one file, one row group) and run in
+    a single task. When `df` has fewer partitions than the cluster has cores,
+    it is repartitioned round-robin to that many; otherwise, as for any large
+    input, it is returned unchanged and nothing is shuffled.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
