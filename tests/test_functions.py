@@ -117,3 +117,12 @@ def test_record_text_keeps_empty_places(spark):
 def test_batch_time(spark):
     got = one_col(spark, ["JOB_20240101000000", "x", "JOB_2024", "A_B_20240230000000"], batch_time)
     assert got == [dt.datetime(2024, 1, 1), None, None, None]
+
+
+def test_timestamp_text(spark):
+    from tierload.functions import format_timestamp, normalize_timestamp
+
+    got = one_col(spark, ["05/01/2024 13:04", "31/02/2024 00:00", None], lambda c: normalize_timestamp(c, "dd/MM/yyyy HH:mm"))
+    assert got == ["2024-01-05 13:04:00", None, None]
+    df = spark.createDataFrame([(dt.datetime(2024, 7, 1, 8, 9, 10),)], "t timestamp")
+    assert df.select(format_timestamp("t")).first()[0] == "2024-07-01 08:09:10"

@@ -1,6 +1,6 @@
 """Column -> Column building blocks: text, value rules, keys, JSON and batch ids."""
 
-from tierload.functions.batch import batch_id, batch_time
+from tierload.functions.batch import batch_id, batch_time, format_timestamp, normalize_timestamp
 from tierload.functions.json import field_ci, is_json_object, json_array, json_map
 from tierload.functions.keys import crc32_text, md5_key, record_text
 from tierload.functions.text import is_blank, normalize_header_name, split_delimited, trim_spaces
@@ -20,6 +20,7 @@ __all__ = [
     "batch_time",
     "crc32_text",
     "field_ci",
+    "format_timestamp",
     "is_blank",
     "is_empty",
     "is_json_object",
@@ -28,6 +29,7 @@ __all__ = [
     "md5_key",
     "money_text",
     "normalize_header_name",
+    "normalize_timestamp",
     "parse_boolean",
     "parse_date",
     "parse_double",

@@ -1,4 +1,5 @@
-"""Batch ids of the form `<job>_<yyyyMMddHHmmss>` and the load time they carry."""
+"""Batch ids of the form `<job>_<yyyyMMddHHmmss>`, the load time they carry, and
+timestamp text normalization."""
 
 from __future__ import annotations
 
@@ -25,3 +26,16 @@ def batch_time(batch: Column | str) -> Column:
     b = col_(batch)
     suffix = F.substring_index(b, "_", -1)
     return F.when(b.contains("_") & suffix.rlike("^[0-9]{14}$"), F.try_to_timestamp(suffix, F.lit(BATCH_TIME_FORMAT)))
+
+
+STANDARD_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
+
+
+def normalize_timestamp(text: Column | str, pattern: str, out: str = STANDARD_TIMESTAMP) -> Column:
+    """Re-format timestamp text written with `pattern`; bad or NULL text gives NULL."""
+    return F.date_format(F.try_to_timestamp(col_(text), F.lit(pattern)), out)
+
+
+def format_timestamp(ts: Column | str, out: str = STANDARD_TIMESTAMP) -> Column:
+    """Format a timestamp column as text (session time zone, UTC here)."""
+    return F.date_format(col_(ts), out)

@@ -24,6 +24,7 @@ from tierload.operators import documents as doc
 from tierload.operators import enrich as en
 from tierload.operators import quality as qa
 from tierload.operators import reports as rp
+from tierload.operators import reshape as rs
 from tierload.operators import versions as vs
 from tierload.plans import loads
 from tierload.plans.replay import replay_batches
@@ -77,14 +78,12 @@ def _table(spark: SparkSession, tables_dir: str, name: str, heavy: bool = False)
 def clean_landing_lines(spark, tables_dir):
     """Landed lines without blank lines and lines holding the marker text."""
     lines = _table(spark, tables_dir, "landing_lines")
-    v = F.col("value")
-    return lines.where(~F.lower(v).contains(LANDING_MARKER.lower()) & ~is_blank(v)).select("file_name", "line_no", "value")
+    return rs.drop_blank_lines(rs.drop_matching_lines(lines, LANDING_MARKER)).select("file_name", "line_no", "value")
 
 
 def column_map(spark, tables_dir):
     """Staging columns selected and renamed by an ordered source-to-target map."""
-    st = _table(spark, tables_dir, "order_staging")
-    return st.select(*[(F.expr(s) if s else F.lit(None).cast("string")).alias(t) for s, t in COLUMN_MAP])
+    return rs.map_columns(_table(spark, tables_dir, "order_staging"), COLUMN_MAP)
 
 
 def cast_currency(spark, tables_dir):

@@ -88,8 +88,18 @@ class LayerTable:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by).parquet(self.path))
 
+    def count(self, spark: SparkSession) -> int:
+        return self.read(spark).count()
+
+    def truncate(self, spark: SparkSession) -> None:
+        """Empty the table and keep its schema (an existing folder is overwritten
+        with no rows; a missing one is created)."""
+        (spark.createDataFrame([], self.schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*self.partition_by).parquet(self.path))
+
     def replace_all(self, df: DataFrame) -> None:
-        conform(df, self.schema).write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path)
+        (conform(df, self.schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*self.partition_by).parquet(self.path))
 
 
 VERSION_PREFIX = "version-"
