@@ -40,6 +40,15 @@ PAIRS = {
     "normalize_headers": (jobs.normalize_headers, ref.NORMALIZED_HEADERS),
     "reject_summary": (jobs.reject_summary, ref.REJECT_SUMMARY),
     "cast_currency": (jobs.cast_currency, ref.CAST_CURRENCY),
+    "validate_staging_rows": (jobs.validate_staging_rows, ref.VALIDATE_STAGING_ROWS),
+    "cast_staging_types": (jobs.cast_staging_types, ref.CAST_STAGING_TYPES),
+    "dedup_rows": (jobs.dedup_rows, ref.DEDUP_ROWS),
+    "missing_columns": (jobs.missing_columns, ref.MISSING_COLUMNS),
+    "delimited_export": (jobs.delimited_export, ref.DELIMITED_EXPORT_LINES),
+    "partner_scd2_merge": (jobs.partner_scd2_merge, ref.PARTNER_MERGE),
+    "scd2_replay": (jobs.scd2_replay, ref.PARTNER_REPLAY_BY_DAY),
+    "md5_key": (jobs.md5_key_job, ref.MD5_KEYS),
+    "record_fingerprint": (jobs.record_fingerprint, ref.RECORD_FINGERPRINTS),
 }
 
 

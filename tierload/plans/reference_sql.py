@@ -354,3 +354,114 @@ REJECT_SUMMARY = (
         for i, (rule, col, _) in enumerate(_REJECT_RULES)
     )
 )
+
+VALIDATE_STAGING_ROWS = (
+    f"WITH s AS (SELECT *, {_MONEY.replace('m0', _M0)} AS money FROM order_staging)\n"
+    f"SELECT {_STAGING}, NOT ("
+    + " OR ".join(cond for _, _, cond in _REJECT_RULES)
+    + ") AS is_valid, CASE WHEN "
+    + " OR ".join(cond for _, _, cond in _REJECT_RULES)
+    + " THEN '100' END AS err_cd, nullif(concat_ws('; ', "
+    + ", ".join(f"CASE WHEN {cond} THEN '{rule}:{col}' END" for rule, col, cond in _REJECT_RULES)
+    + "), '') AS err_msg FROM s"
+)
+
+_INT_TEXT = "'[+-]?[0-9]+'"
+_DOUBLE_TEXT = "'[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?'"
+
+CAST_STAGING_TYPES = f"""
+WITH s AS (SELECT *, {_MONEY.replace('m0', _M0)} AS money FROM order_staging)
+SELECT nullif(ord_id, '') AS ord_id,
+       CASE WHEN regexp_full_match(ln_nr, {_INT_TEXT}) THEN TRY_CAST(ln_nr AS INTEGER) END AS ln_nr,
+       nullif(ord_typ, '') AS ord_typ, nullif(ord_sts, '') AS ord_sts,
+       CASE WHEN regexp_full_match(crt_dt, '[0-9]{{8}}') THEN CAST(try_strptime(crt_dt, '%Y%m%d') AS DATE) END AS crt_dt,
+       nullif(crncy, '') AS crncy,
+       CASE WHEN regexp_full_match(money, '[+-]?[0-9]+(\\.[0-9]+)?')
+            THEN TRY_CAST(round(TRY_CAST(money AS DECIMAL(38,18)), 2) AS DECIMAL(18,2)) END AS net_amt,
+       nullif(sku, '') AS sku,
+       CASE WHEN regexp_full_match(qty, {_INT_TEXT}) THEN TRY_CAST(qty AS INTEGER) END AS qty,
+       CASE WHEN regexp_full_match(unit_prc, {_DOUBLE_TEXT}) AND isfinite(TRY_CAST(unit_prc AS DOUBLE))
+            THEN TRY_CAST(unit_prc AS DOUBLE) END AS unit_prc,
+       CASE lower(trim(ship_flg, {_SPACES})) WHEN 'true' THEN true WHEN 'false' THEN false END AS ship_flg,
+       nullif(sold_to_id, '') AS sold_to_id, nullif(ptnr_id, '') AS ptnr_id, nullif(src_sys, '') AS src_sys,
+       nullif(notes, '') AS notes, nullif(intgtn_fbrc_msg_id, '') AS intgtn_fbrc_msg_id
+FROM s
+"""
+
+_ROW_GROUP = ", ".join(c.strip() for c in _RAW_COLUMNS.split(",") if c.strip() not in ("intgtn_fbrc_msg_id", "ins_gmt_ts"))
+
+DEDUP_ROWS = f"""
+SELECT {_RAW_COLUMNS}
+FROM (SELECT *, row_number() OVER (PARTITION BY {_ROW_GROUP} ORDER BY ins_gmt_ts, intgtn_fbrc_msg_id) AS rn
+      FROM order_raw)
+WHERE rn = 1
+"""
+
+MISSING_COLUMNS = """
+SELECT line AS header,
+       list_filter(['ptnr_id', 'sku', 'snapshot_dt', 'on_hand_qty', 'unit_cost', 'crncy', 'warehouse'],
+                   lambda x: NOT list_contains(string_split(line, ','), x)) AS missing,
+       count(DISTINCT file_name) AS file_count
+FROM partner_feed_lines WHERE line_no = 1
+GROUP BY line
+"""
+
+DELIMITED_EXPORT_LINES = """
+SELECT concat_ws('|', coalesce(ord_id, ''), coalesce(CAST(ln_nr AS VARCHAR), ''), coalesce(crncy, ''),
+                 coalesce(CAST(net_amt AS VARCHAR), ''), coalesce(strftime(crt_dt, '%Y-%m-%d'), '')) AS line
+FROM order_raw WHERE ord_sts = 'F'
+"""
+
+_PARTNER_COLS = "partner_id, partner_nm, ctry_cd, tier, sts, src_sys_upd_ts"
+_ARRIVAL_ORDER = ("src_sys_upd_ts DESC, partner_nm DESC NULLS LAST, ctry_cd DESC NULLS LAST, "
+                  "tier DESC NULLS LAST, sts DESC NULLS LAST")
+
+
+def _partner_merge(load_date: str) -> str:
+    return f"""
+WITH inc AS (SELECT DISTINCT {_PARTNER_COLS} FROM partner_changes),
+w AS (SELECT *, row_number() OVER (PARTITION BY partner_id ORDER BY {_ARRIVAL_ORDER}) AS rn FROM inc),
+k AS (SELECT DISTINCT partner_id FROM inc WHERE partner_id IS NOT NULL)
+SELECT v.partner_id, v.partner_nm, v.ctry_cd, v.tier, v.sts, v.src_sys_upd_ts,
+       CASE WHEN v.dl_load_flag = 'Y' AND k.partner_id IS NOT NULL THEN 'N' ELSE v.dl_load_flag END AS dl_load_flag,
+       v.dl_load_date
+FROM partner_versions v LEFT JOIN k ON v.partner_id = k.partner_id
+UNION ALL
+SELECT {_PARTNER_COLS}, CASE WHEN partner_id IS NULL OR rn = 1 THEN 'Y' ELSE 'N' END AS dl_load_flag,
+       {load_date} AS dl_load_date
+FROM w
+"""
+
+
+PARTNER_MERGE = _partner_merge("TIMESTAMPTZ '2024-07-15 00:00:00+00'")
+# Replaying day by day ends with each key's greatest arrival current, and every
+# arrival stamped with the midnight after its day.
+PARTNER_REPLAY_BY_DAY = _partner_merge(
+    "CAST(CAST(CAST(src_sys_upd_ts AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS TIMESTAMPTZ)")
+
+
+def _md5_key_sql(texts: str) -> str:
+    """Recursive MD5 key over `texts` (a query with columns id..., key_text)."""
+    signed_limit, wrap = "9223372036854775808", "18446744073709551616"
+    return f"""
+WITH RECURSIVE t AS ({texts}),
+h AS (
+  SELECT *, CAST(CAST(('0x' || substr(md5(key_text), 17, 16)) AS UBIGINT) AS HUGEINT) AS v FROM t
+  UNION ALL
+  SELECT * EXCLUDE (v),
+         CAST(CAST(('0x' || substr(md5(CAST(v - {wrap} AS VARCHAR)), 17, 16)) AS UBIGINT) AS HUGEINT) AS v
+  FROM h WHERE v >= {signed_limit})
+SELECT * EXCLUDE (v), CAST(v AS BIGINT) AS sk FROM h WHERE v < {signed_limit}
+"""
+
+
+MD5_KEYS = _md5_key_sql(
+    "SELECT DISTINCT ord_id, ln_nr, ord_id || '|' || CAST(ln_nr AS VARCHAR) AS key_text FROM order_raw")
+
+RECORD_FINGERPRINTS = (
+    "SELECT key_text AS record_text, sk AS fingerprint, copies FROM ("
+    + _md5_key_sql(
+        "SELECT concat_ws('|', " + ", ".join(f"coalesce({c}, '')" for c in STAGING_COLUMNS)
+        + ") AS key_text, count(*) AS copies FROM order_staging GROUP BY 1")
+    + ")"
+)
