@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -86,3 +87,14 @@ def test_typing(spark):
 def test_nullify_empty_keeps_spaces(spark):
     df = spark.createDataFrame([("", " ", "\t", None)], "a string, b string, c string, d string")
     assert qa.nullify_empty(df).collect()[0] == (None, " ", "\t", None)
+
+
+def test_reject_files_read_back_exactly(spark, sf001):
+    from tierload.plans import jobs
+
+    back = Counter(tuple(r) for r in jobs.reject_file_export(spark, sf001).collect())
+    st = qa.validate(spark.read.parquet(f"{sf001}/order_staging.parquet").select(*qa.STAGING_COLUMNS))
+    want = Counter(tuple(None if v == "" else v for v in r)
+                   for r in st.where(~F.col("is_valid")).select(*qa.STAGING_COLUMNS, "err_cd").collect())
+    got = Counter(tuple(None if v == "" else v for v in r) for r in back.elements())
+    assert got == want

@@ -233,8 +233,13 @@ def json_flatten(spark, tables_dir):
 
 
 def json_quarantine(spark, tables_dir):
+    """History rows whose payload is not one JSON object, written to a quarantine
+    error table (by batch) and returned as stored."""
     hist = _table(spark, tables_dir, "msg_history", heavy=True)
-    return doc.quarantine(hist, keep=["intgtn_fbrc_msg_id", "ins_gmt_ts", "ld_jb_nr"])
+    rows = doc.quarantine(hist, keep=["intgtn_fbrc_msg_id", "ins_gmt_ts", "ld_jb_nr"])
+    table = LayerTable(new_work_dir(spark, "quarantine"), rows.schema)
+    table.write_batches(rows)
+    return table.read(spark)
 
 
 def payload_path_inventory(spark, tables_dir):
