@@ -75,16 +75,12 @@ def money_text(c: Column | str) -> Column:
     Spaces are trimmed, `$` and grouping commas removed, and a trailing `-` or
     enclosing parentheses make the number negative: `$1,234.50` becomes
     `1234.50`, `12.00-` and `(12.00)` become `-12.00`. Anything else passes
-    through for the number rules to judge.
+    through for the number rules to judge. One chain of replacements, so the
+    input expression appears once in the plan.
     """
     t = F.regexp_replace(F.trim(col_(c)), r"[$,]", "")
-    trailing = t.endswith("-") & (F.length(t) > 1)
-    wrapped = t.startswith("(") & t.endswith(")") & (F.length(t) > 2)
-    return (
-        F.when(trailing, F.concat(F.lit("-"), F.substring(t, F.lit(1), F.length(t) - 1)))
-        .when(wrapped, F.concat(F.lit("-"), F.substring(t, F.lit(2), F.length(t) - 2)))
-        .otherwise(t)
-    )
+    t = F.regexp_replace(t, r"(?s)^(.+)-$", "-$1")
+    return F.regexp_replace(t, r"(?s)^\((.+)\)$", "-$1")
 
 
 def parse_money(c: Column | str, precision: int = 18, scale: int = 2) -> Column:

@@ -123,13 +123,13 @@ def failures(rules: Sequence[Rule]) -> Column:
 
 def validate(df: DataFrame, rules: Sequence[Rule] = ORDER_RULES, error_code: str = ERROR_CODE) -> DataFrame:
     """Add `is_valid`, `err_cd` and `err_msg` to every row; no row is dropped."""
-    failed = failures(rules)
-    return (
-        df.withColumn("__failed", failed)
-        .withColumn("is_valid", F.size("__failed") == 0)
-        .withColumn("err_cd", F.when(~F.col("is_valid"), F.lit(error_code)))
-        .withColumn("err_msg", F.when(~F.col("is_valid"), F.concat_ws("; ", "__failed")))
-        .drop("__failed")
+    flagged = df.select("*", failures(rules).alias("__failed"))
+    ok = F.size("__failed") == 0
+    return flagged.select(
+        *[F.col(c) for c in df.columns],
+        ok.alias("is_valid"),
+        F.when(~ok, F.lit(error_code)).alias("err_cd"),
+        F.when(~ok, F.concat_ws("; ", "__failed")).alias("err_msg"),
     )
 
 

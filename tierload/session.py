@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are written for: UTC time, adaptive execution with skew
 # splitting, and no Spark UI server.
@@ -68,5 +69,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        # Filters are pushed below a repartition, which would move the costly
+        # predicate back into the single scan task; an observed row count is a
+        # node predicates do not cross, so the work stays after the spread.
+        return df.repartition(target).observe(f"spread_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows"))
     return df
