@@ -2,9 +2,9 @@
 
 `md5_key` reads the last eight bytes of the MD5 of the UTF-8 text as a signed
 big-endian 64-bit integer and, while that is negative, hashes its decimal text
-(minus sign included) again. The loop is a bounded `aggregate` over a fixed
-sequence: each step re-hashes only while the value is still negative. Keys
-that stay negative after all steps (odds about 2^-64) raise instead of
+(minus sign included) again. The first rounds are plain expressions; the few
+keys still negative after them continue in a bounded `aggregate` loop. Keys
+that stay negative after all rounds (odds about 2^-64) raise instead of
 returning a wrong key.
 """
 
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tierload.functions.text import col_
 
 MD5_KEY_MAX_ROUNDS = 64
+# Rounds written out as plain expressions before the bounded loop; each round is
+# needed by half the remaining keys, so only 1 in 2**(n+1) keys enters the loop.
+MD5_KEY_UNROLLED = 3
 
 
 def _last8_signed(text: Column) -> Column:
@@ -23,14 +26,20 @@ def _last8_signed(text: Column) -> Column:
     return F.conv(F.substring(F.md5(text), 17, 16), 16, -10)
 
 
+def _rehash_if_negative(v: Column) -> Column:
+    return F.when(v.startswith("-"), _last8_signed(v)).otherwise(v)
+
+
 def md5_key(text: Column | str) -> Column:
     """Non-negative 64-bit key of a text; NULL text gives NULL."""
-    start = _last8_signed(col_(text))
-    folded = F.aggregate(
-        F.sequence(F.lit(1), F.lit(MD5_KEY_MAX_ROUNDS)),
-        start,
-        lambda acc, _i: F.when(acc.startswith("-"), _last8_signed(acc)).otherwise(acc),
-    )
+    value = _last8_signed(col_(text))
+    for _ in range(MD5_KEY_UNROLLED):
+        value = _rehash_if_negative(value)
+    folded = F.when(
+        value.startswith("-"),
+        F.aggregate(F.sequence(F.lit(1), F.lit(MD5_KEY_MAX_ROUNDS - 1 - MD5_KEY_UNROLLED)), value,
+                    lambda acc, _i: _rehash_if_negative(acc)),
+    ).otherwise(value)
     return (
         F.when(col_(text).isNull(), F.lit(None).cast("bigint"))
         .when(~folded.startswith("-"), folded.cast("bigint"))
