@@ -39,6 +39,7 @@ def hot_accounts(messages: DataFrame, k: int = 10, buckets: int = TOP_K_BUCKETS)
     finalists = local.where(F.col("__r") <= k).drop("__r", "__b")
     ranked = finalists.withColumn("rank", F.row_number().over(Window.partitionBy("topic").orderBy(*order)))
     top = ranked.where(F.col("rank") <= k)
+    # One row per topic: the broadcast side is bounded by the topic count.
     return top.join(F.broadcast(totals), "topic").select(
         "topic", F.col("rank").cast("int"), F.col("key").cast("string").alias("account"),
         "message_count", (F.col("message_count") / F.col("__total")).alias("share"),
@@ -55,6 +56,7 @@ def heavy_hitters(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
     keyed = messages.where(F.col("key").isNotNull())
     counts = keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("topic").agg(F.sum("n").alias("__total"))
+    # One row per topic: the broadcast side is bounded by the topic count.
     joined = counts.join(F.broadcast(totals), "topic")
     share = F.col("n") / F.col("__total")
     return joined.where(share >= F.lit(min_share)).select(
@@ -136,12 +138,13 @@ def duplicate_messages(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("__n")
     )
     per_payload = per_row.groupBy("ld_jb_nr", "payload").agg(
-        F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__full"), F.max("ins_gmt_ts").alias("__latest")
+        F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__full"),
+        F.max("ins_gmt_ts").alias("__latest"), F.min("ins_gmt_ts").alias("__first"),
     )
-    # A payload is re-sent in a batch when some copy anywhere is older than
-    # the batch's newest copy of it.
-    earliest = history.groupBy("payload").agg(F.min("ins_gmt_ts").alias("__earliest"))
-    marked = per_payload.join(earliest, "payload")
+    # A payload is re-sent in a batch when some copy anywhere is older than the
+    # batch's newest copy of it. The window runs over per-(batch, payload) rows,
+    # so a payload repeated everywhere still has at most one row per batch.
+    marked = per_payload.withColumn("__earliest", F.min("__first").over(Window.partitionBy("payload")))
     return marked.groupBy("ld_jb_nr").agg(
         F.sum("__rows").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_payloads"),
