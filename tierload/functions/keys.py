@@ -30,21 +30,31 @@ def _rehash_if_negative(v: Column) -> Column:
     return F.when(v.startswith("-"), _last8_signed(v)).otherwise(v)
 
 
+def _bind(v: Column, f) -> Column:
+    """f(v) with v evaluated once: v is bound to a lambda variable, so the plan
+    holds one copy of v however often f refers to it."""
+    return F.element_at(F.transform(F.array(v), f), 1)
+
+
 def md5_key(text: Column | str) -> Column:
     """Non-negative 64-bit key of a text; NULL text gives NULL."""
     value = _last8_signed(col_(text))
     for _ in range(MD5_KEY_UNROLLED):
-        value = _rehash_if_negative(value)
-    folded = F.when(
-        value.startswith("-"),
-        F.aggregate(F.sequence(F.lit(1), F.lit(MD5_KEY_MAX_ROUNDS - 1 - MD5_KEY_UNROLLED)), value,
-                    lambda acc, _i: _rehash_if_negative(acc)),
-    ).otherwise(value)
-    return (
-        F.when(col_(text).isNull(), F.lit(None).cast("bigint"))
-        .when(~folded.startswith("-"), folded.cast("bigint"))
-        .otherwise(F.raise_error(F.concat(F.lit("md5 key still negative for: "), col_(text))).cast("bigint"))
-    )
+        value = _bind(value, _rehash_if_negative)
+    rest = MD5_KEY_MAX_ROUNDS - 1 - MD5_KEY_UNROLLED
+
+    def finish(v: Column) -> Column:
+        looped = F.when(
+            v.startswith("-"),
+            F.aggregate(F.sequence(F.lit(1), F.lit(rest)), v, lambda acc, _i: _rehash_if_negative(acc)),
+        ).otherwise(v)
+        return looped
+
+    def check(k: Column) -> Column:
+        return F.when(~k.startswith("-"), k.cast("bigint")).otherwise(
+            F.raise_error(F.lit("md5 key still negative after the last round")).cast("bigint"))
+
+    return F.when(col_(text).isNotNull(), _bind(_bind(value, finish), check))
 
 
 def crc32_text(text: Column | str) -> Column:
