@@ -28,3 +28,19 @@ def test_truncate_keeps_schema(spark, tmp_path):
     assert t.count(spark) == 1
     t.truncate(spark)
     assert t.count(spark) == 0 and t.read(spark).columns == ["x", "ld_jb_nr"]
+
+
+def test_unmapped_listed_topic_fails_before_writing(spark, tmp_path):
+    import datetime as dt
+
+    import pytest
+
+    from tierload.context import RunContext
+    from tierload.plans.routing import UnmappedTopic, route_topics
+
+    msgs = spark.createDataFrame([("t1", b"k", b"v", 0, 1, dt.datetime(2024, 1, 1))],
+                                 "topic string, key binary, value binary, partition int, offset long, timestamp timestamp")
+    target = tmp_path / "routed"
+    with pytest.raises(UnmappedTopic):
+        route_topics(msgs, ["t1", "t2"], {"t1": "hist_t1"}, str(target), RunContext("J", dt.datetime(2024, 7, 1)))
+    assert not target.exists()
