@@ -43,3 +43,19 @@ def test_mark_is_pushed_to_scan(spark, tiny):
 def test_lookups_are_broadcast(spark, tiny):
     text = plan_text(jobs.currency_convert(spark, tiny))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_since_mark_read_prunes_day_partitions(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tierload.sources.tables import LayerTable
+
+    rows = [("p", 1, dt.datetime(2024, 1, d), f"B_{d}") for d in range(1, 11)]
+    df = spark.createDataFrame(rows, "payload string, intgtn_fbrc_msg_id long, ins_gmt_ts timestamp, ld_jb_nr string")
+    table = LayerTable(str(tmp_path / "history"), loads.HISTORY_SCHEMA, day_from="ins_gmt_ts")
+    table.write_batches(df)
+    mark = dt.datetime(2024, 1, 8, tzinfo=dt.timezone.utc)
+    since = au.after_mark(table.read(spark, since=mark), mark)
+    assert "PartitionFilters: [isnotnull(ld_dt" in plan_text(since) and "ld_dt#" in plan_text(since)
+    assert sorted(r.ld_jb_nr for r in since.collect()) == ["B_10", "B_9"]
+    assert table.read(spark).where(F.col("ld_jb_nr") == "B_1").count() == 1

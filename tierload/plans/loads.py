@@ -83,9 +83,9 @@ class LoadTables:
     def under(root: str) -> "LoadTables":
         root = root.rstrip("/")
         return LoadTables(
-            history=LayerTable(f"{root}/history", HISTORY_SCHEMA),
-            raw=LayerTable(f"{root}/raw", RAW_SCHEMA),
-            error=LayerTable(f"{root}/error", ERROR_SCHEMA),
+            history=LayerTable(f"{root}/history", HISTORY_SCHEMA, day_from="ins_gmt_ts"),
+            raw=LayerTable(f"{root}/raw", RAW_SCHEMA, day_from="ins_gmt_ts"),
+            error=LayerTable(f"{root}/error", ERROR_SCHEMA, day_from="ins_gmt_ts"),
             refined=LayerTable(f"{root}/refined", REFINED_SCHEMA, ("ref_btch_id",)),
             audit=LayerTable(f"{root}/audit", au.AUDIT_SCHEMA, AUDIT_PARTITIONS),
         )
@@ -239,15 +239,26 @@ def audit_log(spark: SparkSession, tables: LoadTables, earlier: DataFrame | None
 
 def history_to_raw(spark: SparkSession, tables: LoadTables, ctx: RunContext,
                    history: DataFrame | None = None, custom_sql: str | None = None,
-                   raw_table: LayerTable | None = None, earlier_audit: DataFrame | None = None) -> HopOutcome:
+                   raw_table: LayerTable | None = None, earlier_audit: DataFrame | None = None,
+                   earlier_history: DataFrame | None = None) -> HopOutcome:
     """Turn history rows after the `hist_rw` mark into raw and error rows.
 
+    Without an explicit `history`, the hop reads its own history table from the
+    mark's day on (partition pruning), plus `earlier_history` kept elsewhere.
     With nothing new there is no write and no audit row.
     """
-    hist = history if history is not None else tables.history.read(spark)
+
+    def source(mark: datetime) -> DataFrame:
+        if history is not None:
+            return history
+        own = tables.history.read(spark, since=mark)
+        if earlier_history is not None:
+            own = earlier_history.select(*[f.name for f in HISTORY_SCHEMA.fields]).unionByName(own)
+        return spread(own)
 
     def body() -> HopOutcome:
-        increment = history_increment(hist, audit_log(spark, tables, earlier_audit), ctx)
+        mark = au.high_water_mark(audit_log(spark, tables, earlier_audit), ctx.object_name, au.RAW_LAYER)
+        increment = au.after_mark(source(mark), mark)
         if increment.isEmpty():
             return HopOutcome(au.RAW_LAYER, False)
         src_obs, raw_obs, err_obs = Observation("src"), Observation("raw"), Observation("err")
@@ -276,13 +287,25 @@ def history_to_raw(spark: SparkSession, tables: LoadTables, ctx: RunContext,
 
 
 def raw_to_refined(spark: SparkSession, tables: LoadTables, ctx: RunContext,
-                   raw: DataFrame | None = None, earlier_audit: DataFrame | None = None) -> HopOutcome:
-    """Append raw rows stamped after the `rw_ref` mark to the refined table."""
-    source = raw if raw is not None else tables.raw.read(spark)
+                   raw: DataFrame | None = None, earlier_audit: DataFrame | None = None,
+                   earlier_raw: DataFrame | None = None) -> HopOutcome:
+    """Append raw rows stamped after the `rw_ref` mark to the refined table.
+
+    Without an explicit `raw`, the hop reads its own raw table from the mark's
+    day on, plus `earlier_raw` kept elsewhere.
+    """
+
+    def source(mark: datetime) -> DataFrame:
+        if raw is not None:
+            return raw
+        own = tables.raw.read(spark, since=mark)
+        if earlier_raw is not None:
+            own = earlier_raw.select(*[f.name for f in RAW_SCHEMA.fields]).unionByName(own)
+        return own
 
     def body() -> HopOutcome:
         mark = au.high_water_mark(audit_log(spark, tables, earlier_audit), ctx.object_name, au.REFINED_LAYER)
-        new = au.after_mark(source, mark)
+        new = au.after_mark(source(mark), mark)
         if new.isEmpty():
             return HopOutcome(au.REFINED_LAYER, False)
         obs = Observation("rw_ref")
@@ -304,17 +327,12 @@ def layered_load(spark: SparkSession, landing_folder: str, tables: LoadTables, c
     `earlier_*` are layers kept elsewhere (read-only) that count as part of the
     history, raw and audit tables; each later hop sees what earlier hops wrote.
     """
-    landed = file_to_history(spark, landing_folder, tables, ctx)
-    history = tables.history.read(spark)
-    if earlier_history is not None:
-        history = earlier_history.select(*[f.name for f in HISTORY_SCHEMA.fields]).unionByName(history)
-    to_raw = history_to_raw(spark, tables, ctx, history=spread(history), custom_sql=custom_sql,
-                            earlier_audit=earlier_audit)
-    raw = tables.raw.read(spark)
-    if earlier_raw is not None:
-        raw = earlier_raw.select(*[f.name for f in RAW_SCHEMA.fields]).unionByName(raw)
-    refined = raw_to_refined(spark, tables, ctx, raw=raw, earlier_audit=earlier_audit)
-    return [landed, to_raw, refined]
+    return [
+        file_to_history(spark, landing_folder, tables, ctx),
+        history_to_raw(spark, tables, ctx, custom_sql=custom_sql, earlier_audit=earlier_audit,
+                       earlier_history=earlier_history),
+        raw_to_refined(spark, tables, ctx, earlier_audit=earlier_audit, earlier_raw=earlier_raw),
+    ]
 
 
 def audit_rows_of_run(spark: SparkSession, tables: LoadTables, ctx: RunContext) -> DataFrame:

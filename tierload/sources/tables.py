@@ -59,22 +59,51 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+DAY_COLUMN = "ld_dt"
+
+
 @dataclass(frozen=True)
 class LayerTable:
-    """A Parquet table partitioned by batch (or other) columns."""
+    """A Parquet table partitioned by batch (or other) columns.
+
+    With `day_from`, rows are also partitioned by the UTC day of that timestamp
+    column (`ld_dt`, first level), so an incremental read "since a mark" lists
+    and opens only the days at or after the mark.
+    """
 
     path: str
     schema: T.StructType
     partition_by: tuple[str, ...] = ("ld_jb_nr",)
+    day_from: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    @property
+    def layout(self) -> tuple[str, ...]:
+        return ((DAY_COLUMN,) if self.day_from else ()) + tuple(self.partition_by)
+
+    def _stored_schema(self) -> T.StructType:
+        if not self.day_from:
+            return self.schema
+        return T.StructType(self.schema.fields + [T.StructField(DAY_COLUMN, T.DateType())])
+
+    def read(self, spark: SparkSession, since=None) -> DataFrame:
+        """The table's rows; with `since` (a UTC datetime) only the day
+        partitions that can hold rows stamped after it are read."""
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+        df = spark.read.schema(self._stored_schema()).parquet(self.path)
+        if since is not None and self.day_from:
+            df = df.where(F.col(DAY_COLUMN) >= F.lit(since.date()))
+        return df.select(*self.columns)
+
+    def _stored(self, df: DataFrame) -> DataFrame:
+        out = conform(df, self.schema)
+        if self.day_from:
+            out = out.withColumn(DAY_COLUMN, F.to_date(F.col(self.day_from)))
+        return out
 
     def write_batches(self, df: DataFrame, rebalance: bool = False) -> None:
         """Replace the partitions present in `df`; others are untouched.
@@ -82,11 +111,11 @@ class LayerTable:
         A load writes one batch, so each task writes one file and no shuffle is
         needed; `rebalance` spreads a write that spans many partition values.
         """
-        out = conform(df, self.schema)
+        out = self._stored(df)
         if rebalance:
-            out = out.hint("rebalance", *self.partition_by)
+            out = out.hint("rebalance", *self.layout)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_by).parquet(self.path))
+         .partitionBy(*self.layout).parquet(self.path))
 
     def count(self, spark: SparkSession) -> int:
         return self.read(spark).count()
@@ -94,12 +123,12 @@ class LayerTable:
     def truncate(self, spark: SparkSession) -> None:
         """Empty the table and keep its schema (an existing folder is overwritten
         with no rows; a missing one is created)."""
-        (spark.createDataFrame([], self.schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(*self.partition_by).parquet(self.path))
+        (self._stored(spark.createDataFrame([], self.schema)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(*self.layout).parquet(self.path))
 
     def replace_all(self, df: DataFrame) -> None:
-        (conform(df, self.schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(*self.partition_by).parquet(self.path))
+        (self._stored(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*self.layout).parquet(self.path))
 
 
 VERSION_PREFIX = "version-"
