@@ -24,6 +24,22 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Settings sized for a large cluster: about three shuffle partitions per
+    core (adaptive execution merges small ones and splits skewed ones), 256 MB
+    input splits, and the RocksDB state store for streaming state that outgrows
+    memory."""
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tierload", **conf: str) -> SparkSession:
     """A session with the recommended settings; extra settings win."""
     builder = SparkSession.builder.appName(app_name)
