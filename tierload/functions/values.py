@@ -75,7 +75,7 @@ def money_text(c: Column | str) -> Column:
     Spaces are trimmed, `$` and grouping commas removed, and a trailing `-` or
     enclosing parentheses make the number negative: `$1,234.50` becomes
     `1234.50`, `12.00-` and `(12.00)` become `-12.00`. Anything else passes
-    through for the number rules to judge. One chain of replacements, so the
+    through for the number rules to check. One chain of replacements, so the
     input expression appears once in the plan.
     """
     t = F.regexp_replace(F.trim(col_(c)), r"[$,]", "")

@@ -22,10 +22,6 @@ TOP_K_BUCKETS = 64
 OFFSET_BLOCK = 1 << 20  # offsets per block of the prefix scan
 
 
-def account(key: str = "key"):
-    return F.col(key).cast("string")
-
-
 def hot_accounts(messages: DataFrame, k: int = 10, buckets: int = TOP_K_BUCKETS) -> DataFrame:
     """The k accounts with most messages per topic (ties by account, byte order),
     with their share of the topic's keyed messages."""
