@@ -133,3 +133,87 @@ def test_replay_equals_one_run_per_batch(spark, tiny):
     got = {r.ld_jb_nr: (r.processed, r.rows_read, r.raw_rows, r.error_rows, r.mark_after)
            for r in replay_batches(hist, CTX).collect()}
     assert got == brute_force_replay(spark, hist)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_history_to_raw_against_python_and_sql(spark, data_root, folder):
+    """Recompute the hop independently: Python de-dup and flattening, DuckDB
+    rules and typing; compare the valid typed lines with the hop's raw rows."""
+    import json
+    from collections import Counter
+
+    import duckdb
+    import pandas as pd
+
+    from compare import _norm
+    from tierload.operators.documents import ORDER_ITEMS, ORDER_OBJECTS, ORDER_PATH_TO_STAGING
+    from tierload.operators.quality import STAGING_COLUMNS
+    from tierload.plans import jobs
+    from tierload.plans import reference_sql as ref
+
+    d = f"{data_root}/{folder}"
+    audit = spark.read.parquet(f"{d}/load_audit.parquet")
+    mark = au.high_water_mark(audit, "ord_orders", au.RAW_LAYER).replace(tzinfo=None)
+    best = {}
+    for r in spark.read.parquet(f"{d}/msg_history.parquet").collect():
+        if r.ins_gmt_ts <= mark:
+            continue
+        k = (r.ins_gmt_ts, r.intgtn_fbrc_msg_id, r.ld_jb_nr)
+        if r.payload not in best or k < best[r.payload]:
+            best[r.payload] = k
+
+    def no_dup(pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            raise ValueError("repeated key")
+        return dict(pairs)
+
+    def pick(obj, name):
+        if not isinstance(obj, dict):
+            return None
+        for k, v in obj.items():
+            if k.lower() == name and v is not None:
+                return v
+        return None
+
+    def text(v):
+        if v is None or isinstance(v, str):
+            return v
+        return json.dumps(v, separators=(",", ":"))
+
+    staged = []
+    for payload, (_, msg_id, _) in best.items():
+        try:
+            doc = json.loads(payload, object_pairs_hook=no_dup)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        flat = {}
+        for o, fields in ORDER_OBJECTS.items():
+            for f in fields:
+                flat[f"{o}_{f}"] = text(pick(pick(doc, o), f))
+        items = pick(doc, ORDER_ITEMS[0])
+        for e in (items if isinstance(items, list) and items else [None]):
+            row = dict(flat)
+            for f in ORDER_ITEMS[1]:
+                row[f"items_{f}"] = text(pick(e, f))
+            staged_row = {c: None for c in STAGING_COLUMNS}
+            for path, col in ORDER_PATH_TO_STAGING.items():
+                staged_row[col] = row[path]
+            staged_row["intgtn_fbrc_msg_id"] = str(msg_id)
+            staged.append(staged_row)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("order_staging_df", pd.DataFrame(staged, columns=STAGING_COLUMNS, dtype=object))
+    con.execute("CREATE VIEW order_staging AS SELECT * FROM order_staging_df")
+    con.execute("SET threads = 1")
+    cols = [c for c in STAGING_COLUMNS if c != "notes"]
+    keep = [STAGING_COLUMNS.index(c) for c in cols]
+    typed = con.execute(ref.CAST_STAGING_TYPES).fetchall()
+    valid = [r[len(STAGING_COLUMNS)] for r in con.execute(ref.VALIDATE_STAGING_ROWS).fetchall()]
+    assert len(typed) == len(valid) == len(staged)
+    want = Counter(tuple(_norm(row[i]) for i in keep) for row, ok in zip(typed, valid) if ok)
+    got = Counter(tuple(_norm(x) for x in r) for r in jobs.history_to_raw(spark, d).select(*cols).collect())
+    assert sum(got.values()) == sum(want.values())
+    assert got == want
