@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierload.context import RunContext
@@ -200,11 +200,18 @@ def lookup_sql_chain(spark, tables_dir):
 
 
 def custom_sql_transform(spark, tables_dir):
-    """User SQL over the valid typed rows; its result is stored, counted and returned."""
+    """User SQL over the valid typed rows; its result is what is stored and
+    counted (the count goes to a `hist_rw` audit row), and is returned as stored."""
     result = en.run_sql_steps(spark, _table(spark, tables_dir, "order_raw"), [CUSTOM_SQL])
-    table = LayerTable(new_work_dir(spark, "custom_sql"), result.schema, ())
-    result.write.mode("errorifexists").parquet(table.path)
-    return spark.read.schema(result.schema).parquet(table.path)
+    root = new_work_dir(spark, "custom_sql")
+    obs = Observation("custom_sql_rows")
+    started = loads.utc_now()
+    result.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{root}/result")
+    n = int(obs.get["n"])
+    audit = LayerTable(f"{root}/audit", au.AUDIT_SCHEMA, loads.AUDIT_PARTITIONS)
+    audit.write_batches(au.audit_row(spark, ORDER_CONTEXT, au.RAW_LAYER, au.SUCCESS, started, loads.utc_now(),
+                                     RUN_TIME, n, n, 0))
+    return spark.read.schema(result.schema).parquet(f"{root}/result")
 
 
 def approx_price_quantiles(spark, tables_dir):
