@@ -87,35 +87,43 @@ def column_map(spark, tables_dir):
 
 
 def cast_currency(spark, tables_dir):
+    """Each distinct source money text with its signed decimal amount."""
     return qa.cast_currency(_table(spark, tables_dir, "order_staging"))
 
 
 def cast_staging_types(spark, tables_dir):
+    """Staging order lines typed by pattern; text failing its rule becomes NULL."""
     return qa.cast_staging_types(_table(spark, tables_dir, "order_staging", heavy=True).select(*qa.STAGING_COLUMNS))
 
 
 def nullify_empty(spark, tables_dir):
+    """Staging rows with zero-length text turned into NULL (spaces kept)."""
     return qa.nullify_empty(_table(spark, tables_dir, "order_staging").select(*qa.STAGING_COLUMNS))
 
 
 def key_check(spark, tables_dir):
+    """Staging rows flagged valid when order id and line number hold real values."""
     return qa.key_check(_table(spark, tables_dir, "order_staging").select(*qa.STAGING_COLUMNS), ["ord_id", "ln_nr"])
 
 
 def domain_check(spark, tables_dir):
+    """Staging rows flagged valid when order type and status are allowed values."""
     st = _table(spark, tables_dir, "order_staging").select(*qa.STAGING_COLUMNS)
     return qa.domain_check(st, {"ord_typ": qa.ORDER_TYPES, "ord_sts": qa.ORDER_STATUSES})
 
 
 def validate_staging_rows(spark, tables_dir):
+    """Every data-quality rule applied to staging rows, with error code and message."""
     return qa.validate(_table(spark, tables_dir, "order_staging", heavy=True).select(*qa.STAGING_COLUMNS))
 
 
 def reject_summary(spark, tables_dir):
+    """Failures per rule and column with their share, so source teams see where rejects come from."""
     return qa.reject_summary(_table(spark, tables_dir, "order_staging", heavy=True))
 
 
 def record_fingerprint(spark, tables_dir):
+    """One comparable key per distinct staging record text, with its copy count."""
     st = _table(spark, tables_dir, "order_staging", heavy=True)
     texts = st.select(record_text(qa.STAGING_COLUMNS).alias("record_text"))
     per_text = texts.groupBy("record_text").agg(F.count(F.lit(1)).alias("copies"))
@@ -135,65 +143,78 @@ def reject_file_export(spark, tables_dir):
 
 
 def md5_key_job(spark, tables_dir):
+    """Stable non-negative 64-bit surrogate key per order line key text."""
     raw = _table(spark, tables_dir, "order_raw").select("ord_id", "ln_nr").distinct()
     text = F.concat(F.col("ord_id"), F.lit("|"), F.col("ln_nr").cast("string"))
     return raw.select("ord_id", "ln_nr", text.alias("key_text"), md5_key(text).alias("sk"))
 
 
 def crc32_key(spark, tables_dir):
+    """Short, non-unique CRC-32 key per distinct SKU."""
     raw = _table(spark, tables_dir, "order_raw").select("sku").distinct()
     return raw.select("sku", crc32_text("sku").alias("crc"))
 
 
 def dedup_rows(spark, tables_dir):
+    """Raw rows repeating in everything but message id and insert time, collapsed to the first."""
     return dd.dedup_rows(_table(spark, tables_dir, "order_raw"))
 
 
 def dedup_keys(spark, tables_dir):
+    """One raw row per order line key: the first one loaded."""
     return dd.dedup_keys(_table(spark, tables_dir, "order_raw"), ["ord_id", "ln_nr"])
 
 
 def order_current_state(spark, tables_dir):
+    """Latest loaded version of every order line, with how many batches loaded it."""
     raw = _table(spark, tables_dir, "order_raw")
     cols = [*loads.BUSINESS_COLUMNS, "ins_gmt_ts", "ld_jb_nr"]
     return dd.latest_with_load_count(raw, ["ord_id", "ln_nr"], ["ins_gmt_ts", "ld_jb_nr", "intgtn_fbrc_msg_id"], cols)
 
 
 def currency_convert(spark, tables_dir):
+    """SPOT and AVG exchange rates, USD amounts and validity flags per raw line."""
     raw = _table(spark, tables_dir, "order_raw").select("ord_id", "ln_nr", "crncy", "crt_dt", "net_amt", "ld_jb_nr")
     return en.currency_convert(raw, _table(spark, tables_dir, "exchange_rates"))
 
 
 def missing_rate_report(spark, tables_dir):
+    """Currency and month pairs of raw lines with no average rate, with counts and sums."""
     raw = _table(spark, tables_dir, "order_raw").select("crncy", "crt_dt", "net_amt")
     return en.missing_rates(raw, _table(spark, tables_dir, "exchange_rates"))
 
 
 def legacy_id_map(spark, tables_dir):
+    """Master party id of each raw line's source system and legacy account."""
     raw = _table(spark, tables_dir, "order_raw").select("ord_id", "ln_nr", "src_sys", "sold_to_id", "ld_jb_nr")
     return en.legacy_id_map(raw, _table(spark, tables_dir, "party_xref"))
 
 
 def sold_to_party_coverage(spark, tables_dir):
+    """Share of raw lines per source system that map to a master party."""
     return en.party_coverage(_table(spark, tables_dir, "order_raw"), _table(spark, tables_dir, "party_xref"))
 
 
 def calendar_enrich(spark, tables_dir):
+    """Fiscal year, quarter and month of each raw line's creation date."""
     raw = _table(spark, tables_dir, "order_raw").select("ord_id", "ln_nr", "crt_dt", "ld_jb_nr")
     return en.calendar_enrich(raw, _table(spark, tables_dir, "fiscal_calendar"))
 
 
 def usd_amount_by_fiscal_period(spark, tables_dir):
+    """USD amounts per fiscal period and source system, with unconverted lines."""
     return en.usd_by_fiscal_period(_table(spark, tables_dir, "order_raw"), _table(spark, tables_dir, "exchange_rates"),
                                    _table(spark, tables_dir, "fiscal_calendar"))
 
 
 def foreign_key_check(spark, tables_dir):
+    """Partner ids of raw lines missing from the partner table; empty means the check passes."""
     return en.orphan_keys(_table(spark, tables_dir, "order_raw"), "ptnr_id",
                           _table(spark, tables_dir, "partner_versions"), "partner_id")
 
 
 def lookup_sql_chain(spark, tables_dir):
+    """Two user SQL steps with lookup tables over raw lines, the second reading the first."""
     lookups = {"party_xref": _table(spark, tables_dir, "party_xref"),
                "fiscal_calendar": _table(spark, tables_dir, "fiscal_calendar")}
     return en.run_sql_steps(spark, _table(spark, tables_dir, "order_raw"), [LOOKUP_STEP_1, LOOKUP_STEP_2], lookups)
@@ -215,6 +236,7 @@ def custom_sql_transform(spark, tables_dir):
 
 
 def approx_price_quantiles(spark, tables_dir):
+    """Approximate median, 90th and 99th percentile unit price per currency."""
     return rp.approx_quantiles(_table(spark, tables_dir, "order_raw"), "unit_prc", "crncy")
 
 
@@ -231,10 +253,12 @@ def delimited_export(spark, tables_dir):
 
 
 def dedup_payload(spark, tables_dir):
+    """One history row per exact payload text: the earliest loaded copy."""
     return dd.dedup_payload(_table(spark, tables_dir, "msg_history"))
 
 
 def json_flatten(spark, tables_dir):
+    """One flat text row per order item of every valid history payload."""
     hist = _table(spark, tables_dir, "msg_history", heavy=True)
     return doc.flatten_documents(hist, keep=["intgtn_fbrc_msg_id", "ld_jb_nr"])
 
@@ -250,10 +274,12 @@ def json_quarantine(spark, tables_dir):
 
 
 def payload_path_inventory(spark, tables_dir):
+    """Every leaf path in the distinct valid payloads, with how many payloads use it."""
     return doc.payload_paths(_table(spark, tables_dir, "msg_history", heavy=True))
 
 
 def duplicate_message_report(spark, tables_dir):
+    """Rows, distinct, re-sent and exactly repeated payloads per history batch."""
     return rp.duplicate_messages(_table(spark, tables_dir, "msg_history"))
 
 
@@ -292,6 +318,7 @@ def raw_to_refined(spark, tables_dir):
 
 
 def batch_replay_history(spark, tables_dir):
+    """Which history batches the incremental rule processes or skips, in arrival order."""
     return replay_batches(_table(spark, tables_dir, "msg_history", heavy=True), ORDER_CONTEXT)
 
 
@@ -299,19 +326,23 @@ def batch_replay_history(spark, tables_dir):
 
 
 def high_water_mark(spark, tables_dir):
+    """Incremental-load mark of every object and layer in the audit log."""
     return au.high_water_marks(_table(spark, tables_dir, "load_audit"))
 
 
 def load_reconciliation(spark, tables_dir):
+    """Audited file-load target counts next to the history rows actually present, per batch."""
     return au.load_reconciliation(_table(spark, tables_dir, "load_audit"), _table(spark, tables_dir, "msg_history"))
 
 
 def late_arrival_report(spark, tables_dir):
+    """Raw batches loaded after the refined mark but stamped at or before it (never promoted)."""
     mark = au.high_water_mark(_table(spark, tables_dir, "load_audit"), "ord_orders", au.REFINED_LAYER)
     return au.late_arrivals(_table(spark, tables_dir, "order_raw"), mark)
 
 
 def new_files_only(spark, tables_dir):
+    """Landing files that no successful audited file load has taken yet."""
     return au.files_not_loaded(_table(spark, tables_dir, "landing_lines"), _table(spark, tables_dir, "load_audit"))
 
 
@@ -319,14 +350,17 @@ def new_files_only(spark, tables_dir):
 
 
 def partner_current_snapshot(spark, tables_dir):
+    """One current version per partner, exposing partners with conflicting current rows."""
     return vs.current_snapshot(_table(spark, tables_dir, "partner_versions"))
 
 
 def partner_as_of(spark, tables_dir):
+    """Each partner's version as it stood at the as-of time."""
     return vs.as_of(_table(spark, tables_dir, "partner_versions"), PARTNER_AS_OF)
 
 
 def partner_changes_not_in_master(spark, tables_dir):
+    """Incoming partner records whose values are not already a current version."""
     cols = [vs.PARTNER_KEY, *vs.PARTNER_ATTRS]
     return vs.not_current(_table(spark, tables_dir, "partner_changes"), _table(spark, tables_dir, "partner_versions"), cols)
 
@@ -348,6 +382,7 @@ def partner_scd2_merge(spark, tables_dir):
 
 
 def scd2_replay(spark, tables_dir):
+    """The versioned partner table after applying incoming records day by day."""
     versions = _table(spark, tables_dir, "partner_versions")
     return vs.partner_replay_by_day(versions, _table(spark, tables_dir, "partner_changes"))
 
@@ -361,31 +396,37 @@ def _feed(spark, tables_dir):
 
 
 def split_record(spark, tables_dir):
+    """Partner file lines split into fields, honouring quotes and escaped quotes."""
     lines = _table(spark, tables_dir, "partner_feed_lines")
     return lines.where(~is_blank("line")).select("file_name", "line_no", split_delimited("line").alias("fields"))
 
 
 def align_to_schema(spark, tables_dir):
+    """Partner data lines aligned to the target columns by their own file's header."""
     lines, headers = _feed(spark, tables_dir)
     return dl.align(lines, headers)
 
 
 def drift_projection(spark, tables_dir):
+    """Partner data lines of every header variant projected onto one common schema."""
     lines, headers = _feed(spark, tables_dir)
     return dl.drift_projection(lines, headers)
 
 
 def missing_columns(spark, tables_dir):
+    """Mapped columns each distinct partner header lacks, with its file count."""
     _, headers = _feed(spark, tables_dir)
     return dl.missing_columns(headers)
 
 
 def normalize_headers(spark, tables_dir):
+    """Partner header field names normalized into safe column names."""
     _, headers = _feed(spark, tables_dir)
     return dl.normalized_headers(headers)
 
 
 def schema_drift_report(spark, tables_dir):
+    """Per partner file: header drift and line-shape counts, to catch damage before loading."""
     lines, headers = _feed(spark, tables_dir)
     return dl.drift_report(lines, headers)
 
@@ -394,22 +435,27 @@ def schema_drift_report(spark, tables_dir):
 
 
 def topic_route(spark, tables_dir):
+    """Messages of listed topics routed to their history tables in one pass, read back."""
     root = new_work_dir(spark, "topic_route")
     route_topics(_table(spark, tables_dir, "topic_messages"), TOPIC_LIST, TOPIC_TABLES, root, ORDER_CONTEXT)
     return read_routed(spark, root).select("target_table", "payload", "intgtn_fbrc_msg_id")
 
 
 def hot_account_report(spark, tables_dir):
+    """Ten accounts sending the most messages per topic, with their share."""
     return rp.hot_accounts(_table(spark, tables_dir, "topic_messages"))
 
 
 def topic_partition_report(spark, tables_dir):
+    """Per log partition: volume, tombstones, offsets and gaps, time range, late messages, retries."""
     return rp.partition_report(_table(spark, tables_dir, "topic_messages"))
 
 
 def approx_distinct_accounts(spark, tables_dir):
+    """Estimated distinct sending accounts per topic and day."""
     return rp.approx_distinct_accounts(_table(spark, tables_dir, "topic_messages"))
 
 
 def approx_hot_accounts(spark, tables_dir):
+    """Accounts holding at least one percent of a topic's keyed messages."""
     return rp.heavy_hitters(_table(spark, tables_dir, "topic_messages"))
