@@ -217,3 +217,20 @@ def test_history_to_raw_against_python_and_sql(spark, data_root, folder):
     got = Counter(tuple(_norm(x) for x in r) for r in jobs.history_to_raw(spark, d).select(*cols).collect())
     assert sum(got.values()) == sum(want.values())
     assert got == want
+
+
+def test_layered_load_retry_adds_nothing(spark, tmp_path):
+    folder = tmp_path / "landing"
+    os.makedirs(folder)
+    with open(folder / "orders.txt", "w", encoding="utf-8") as fh:
+        fh.write(DOC_OK + "\n" + DOC_NO_ITEMS + "\n" + DOC_CUT + "\n\n")
+    tables = loads.LoadTables.under(str(tmp_path / "tables"))
+    first = loads.layered_load(spark, str(folder), tables, CTX)
+    sizes = [t.read(spark).count() for t in (tables.history, tables.raw, tables.error, tables.refined)]
+    second = loads.layered_load(spark, str(folder), tables, CTX)
+    assert [o.ran for o in first] == [True, True, True]
+    assert [o.ran for o in second] == [True, False, False]
+    assert [t.read(spark).count() for t in (tables.history, tables.raw, tables.error, tables.refined)] == sizes
+    audit = tables.audit.read(spark).collect()
+    assert sorted((a.dta_lyr_nm, a.src_rec_qty, a.tgt_rec_qty, a.err_rec_qty) for a in audit) == [
+        ("fl_hist", 4, 4, 0), ("hist_rw", 4, 1, 4), ("rw_ref", 1, 1, 0)]  # the empty line is a payload too
