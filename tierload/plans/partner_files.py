@@ -21,7 +21,7 @@ from tierload.operators import audit as au
 from tierload.operators import delimited as dl
 from tierload.operators.quality import ERROR_CODE
 from tierload.plans.loads import AUDIT_PARTITIONS, HopOutcome, utc_now
-from tierload.sources.files import first_line_per_file, read_text_lines
+from tierload.sources.files import first_line_per_file, read_text_lines, write_delimited
 from tierload.sources.tables import LayerTable
 
 PARTNER_LAYER = "fl_rw"
@@ -65,8 +65,17 @@ def checked_partner_lines(spark: SparkSession, folder: str) -> DataFrame:
     return dl.partner_rules(aligned)
 
 
-def load_partner_files(spark: SparkSession, folder: str, tables: PartnerTables, ctx: RunContext) -> HopOutcome:
-    """Validate and load every partner file of `folder`; audit the hop."""
+REJECT_COLUMNS = [*dl.PARTNER_TARGETS, "file_name", "err_cd", "err_msg"]
+
+
+def load_partner_files(spark: SparkSession, folder: str, tables: PartnerTables, ctx: RunContext,
+                       reject_folder: str | None = None) -> HopOutcome:
+    """Validate and load every partner file of `folder`; audit the hop.
+
+    With `reject_folder`, the rejected lines (aligned text, file name, error
+    code and the failed rules) are also written there as CSV reject files with
+    a header, for the partner to correct and resend.
+    """
     started = utc_now()
     ctx = ctx.with_(object_name=PARTNER_OBJECT)
     try:
@@ -80,6 +89,8 @@ def load_partner_files(spark: SparkSession, folder: str, tables: PartnerTables,
                 *dl.PARTNER_TARGETS, "file_name", *stamp, "err_msg", F.lit(ERROR_CODE).alias("err_cd")
             )
             tables.error.write_batches(invalid.observe(err_obs, F.count(F.lit(1)).alias("n")))
+            if reject_folder:
+                write_delimited(invalid.select(*REJECT_COLUMNS), reject_folder, sep=",")
         finally:
             checked.unpersist()
         tgt, err = int(raw_obs.get["n"]), int(err_obs.get["n"])
