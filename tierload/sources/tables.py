@@ -121,15 +121,12 @@ class LayerTable:
         return self.read(spark).count()
 
     def truncate(self, spark: SparkSession) -> None:
-        """Empty the table and keep its schema (an existing folder is overwritten
-        with no rows; a missing one is created)."""
+        """Empty the table on request and keep its schema (an existing folder is
+        overwritten with no rows; a missing one is created). Loads never call
+        this; it is the explicit operation for resetting a table."""
         (self._stored(spark.createDataFrame([], self.schema)).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(*self.layout).parquet(self.path))
 
-    def replace_all(self, df: DataFrame) -> None:
-        (self._stored(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(*self.layout).parquet(self.path))
-
 
 VERSION_PREFIX = "version-"
 
