@@ -11,6 +11,7 @@ from tierload.operators import quality as qa
 
 
 def staging(spark, rows):
+    # Made-up staging lines for the test: a valid base row with the given overrides.
     base = {c: "x" for c in qa.STAGING_COLUMNS}
     base.update({"ln_nr": "10", "ord_typ": "ZOR", "ord_sts": "O", "crt_dt": "20240229", "net_amt": "1.00",
                  "qty": "1", "unit_prc": "1.5", "ship_flg": "true", "sold_to_id": "C1", "notes": ""})

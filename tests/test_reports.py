@@ -85,6 +85,7 @@ def test_heavy_hitters_thresholds(spark, sf001):
 
 
 def test_duplicate_messages_small(spark):
+    # Made-up history rows for the test.
     rows = [("p1", 1, "2024-01-01 00:00:00", "B1"), ("p1", 1, "2024-01-01 00:00:00", "B1"),
             ("p2", 2, "2024-01-01 00:00:00", "B1"), ("p1", 3, "2024-01-02 00:00:00", "B2"),
             ("p3", 4, "2024-01-02 00:00:00", "B2")]

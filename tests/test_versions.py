@@ -25,6 +25,7 @@ def rows(df):
 
 
 def test_merge_cases(spark):
+    # Made-up partner versions and changes for the test.
     hist = spark.createDataFrame([
         ("1", "a", "DE", "G", "A", ts(1), "N", ts(1)), ("1", "b", "DE", "G", "A", ts(2), "Y", ts(2)),
         ("2", "d", "DE", "G", "A", ts(1), "Y", ts(1)), ("3", "e", "DE", "G", "A", ts(1), "Y", ts(1)),
