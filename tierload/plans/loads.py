@@ -157,26 +157,34 @@ def order_rows(survivors: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
     Every output row is either a valid staged line (`__kind = raw`), an
     invalid one, or a payload that is not a JSON document (both `error`).
+    One pass over the survivors: a payload that is not a document is handed to
+    the flattener as NULL, which yields exactly one row, and becomes the
+    quarantine row (preview as order id, `N/A` elsewhere, whole payload kept).
     """
-    checked = survivors.withColumn("__doc", is_json_object("payload"))
-    flat = flatten_documents(checked.where(F.col("__doc")), keep=["intgtn_fbrc_msg_id", *carry], valid_only=False)
-    staged = to_staging(flat.withColumn("intgtn_fbrc_msg_id", F.col("intgtn_fbrc_msg_id").cast("string")), extra=carry)
-    checked_lines = validate(staged, ORDER_RULES).select(
-        *carry,
-        F.when(F.col("is_valid"), F.lit("raw")).otherwise(F.lit("error")).alias("__kind"),
-        *BUSINESS_COLUMNS, "intgtn_fbrc_msg_id", "err_msg", "err_cd", F.lit(None).cast("string").alias("payload"),
+    doc = F.col("__doc")
+    prepared = survivors.select(*carry, "intgtn_fbrc_msg_id", is_json_object("payload").alias("__doc"), "payload")
+    prepared = prepared.select(
+        *carry, "intgtn_fbrc_msg_id", "__doc",
+        F.when(~doc, F.col("payload")).alias("__bad"),
+        F.when(doc, F.col("payload")).alias("payload"),
     )
-    bad_docs = checked.where(~F.col("__doc")).select(
+    flat = flatten_documents(prepared, keep=["intgtn_fbrc_msg_id", "__doc", "__bad", *carry], valid_only=False)
+    staged = to_staging(flat.withColumn("intgtn_fbrc_msg_id", F.col("intgtn_fbrc_msg_id").cast("string")),
+                        extra=(*carry, "__doc", "__bad"))
+    checked_lines = validate(staged, ORDER_RULES)
+    business = [
+        F.when(doc, F.col("ord_id")).otherwise(F.substring("__bad", 1, PREVIEW_CHARS)).alias("ord_id"),
+        *[F.when(doc, F.col(c)).otherwise(F.lit(NOT_AVAILABLE)).alias(c) for c in BUSINESS_COLUMNS[1:]],
+    ]
+    return checked_lines.select(
         *carry,
-        F.lit("error").alias("__kind"),
-        F.substring("payload", 1, PREVIEW_CHARS).alias("ord_id"),
-        *[F.lit(NOT_AVAILABLE).alias(c) for c in BUSINESS_COLUMNS[1:]],
-        F.col("intgtn_fbrc_msg_id").cast("string").alias("intgtn_fbrc_msg_id"),
-        F.lit(QUARANTINE_MESSAGE).alias("err_msg"),
-        F.lit(ERROR_CODE).alias("err_cd"),
-        F.col("payload"),
+        F.when(doc & F.col("is_valid"), F.lit("raw")).otherwise(F.lit("error")).alias("__kind"),
+        *business,
+        "intgtn_fbrc_msg_id",
+        F.when(doc, F.col("err_msg")).otherwise(F.lit(QUARANTINE_MESSAGE)).alias("err_msg"),
+        F.when(doc, F.col("err_cd")).otherwise(F.lit(ERROR_CODE)).alias("err_cd"),
+        F.col("__bad").alias("payload"),
     )
-    return checked_lines.unionByName(bad_docs)
 
 
 def raw_rows(tagged: DataFrame, ctx: RunContext) -> DataFrame:
