@@ -85,45 +85,54 @@ def partition_report(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFram
     """Per (topic, partition): volume, tombstones, offsets and gaps, time range,
     late messages and producer retries."""
     tp = ["topic", "partition"]
-    base = messages.groupBy(*tp).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"),
-        F.min("timestamp").alias("min_ts"),
-        F.max("timestamp").alias("max_ts"),
+    # One aggregation per distinct (topic, partition, key, value) serves both the
+    # volume figures and the retry count; the roll-up per log partition is small.
+    per_message = messages.groupBy(
+        *tp, F.sha2(F.col("key"), 256).alias("__k"), F.sha2(F.col("value"), 256).alias("__v")
+    ).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min("offset").alias("__first"), F.max("offset").alias("__last"),
+        F.min("timestamp").alias("__min_ts"), F.max("timestamp").alias("__max_ts"),
+    )
+    base = per_message.groupBy(*tp).agg(
+        F.sum("__n").alias("messages"),
+        F.sum(F.when(F.col("__v").isNull(), F.col("__n")).otherwise(0)).alias("tombstones"),
+        F.min("__first").alias("first_offset"),
+        F.max("__last").alias("last_offset"),
+        F.min("__min_ts").alias("min_ts"),
+        F.max("__max_ts").alias("max_ts"),
+        F.sum(F.when(F.col("__k").isNotNull() & F.col("__v").isNotNull(), F.col("__n") - 1).otherwise(0)).alias("retries"),
     ).withColumn("offset_gaps", F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages"))
 
-    # Late: timestamp below the greatest timestamp at any smaller offset.
-    blocked = messages.select(*tp, "offset", "timestamp").withColumn("__blk", F.floor(F.col("offset") / block))
-    block_max = blocked.groupBy(*tp, "__blk").agg(F.max("timestamp").alias("__bmax"))
-    carry = block_max.withColumn(
+    # Late: timestamp below the greatest timestamp at any smaller offset. One
+    # window pass per offset block gives each row the maximum before it within
+    # its block and the block's own maximum; a small window over the blocks then
+    # carries the maximum of all earlier blocks.
+    in_block = Window.partitionBy(*tp, "__blk").orderBy("offset")
+    within = messages.select(*tp, "offset", "timestamp").withColumn(
+        "__blk", F.floor(F.col("offset") / block)
+    ).withColumns({
+        "__prev": F.max("timestamp").over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
+        "__bmax": F.max("timestamp").over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    })
+    carry = within.select(*tp, "__blk", "__bmax").distinct().withColumn(
         "__carry",
         F.max("__bmax").over(Window.partitionBy(*tp).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)),
     ).select(*tp, "__blk", "__carry")
-    within = blocked.withColumn(
-        "__prev",
-        F.max("timestamp").over(Window.partitionBy(*tp, "__blk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)),
-    )
     late = (
         within.join(carry, [*tp, "__blk"], "left")
         .withColumn("__before", F.greatest("__prev", "__carry"))
         .groupBy(*tp).agg(F.count(F.when(F.col("timestamp") < F.col("__before"), 1)).alias("late_messages"))
     )
 
-    # Retries: rows repeating key and value of an earlier offset of the same partition.
-    retries = (
-        messages.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-        .groupBy(*tp, F.sha2(F.col("key"), 256).alias("__k"), F.sha2(F.col("value"), 256).alias("__v"),
-                 F.length("key").alias("__kl"), F.length("value").alias("__vl"))
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .groupBy(*tp).agg(F.sum(F.col("__n") - 1).alias("retries"))
-    )
     return (
-        base.join(late, tp, "left").join(retries, tp, "left")
-        .select(*tp, "messages", "tombstones", "first_offset", "last_offset", "offset_gaps", "min_ts", "max_ts",
+        base.join(late, tp, "left")
+        .select(*tp, F.col("messages").cast("bigint").alias("messages"),
+                F.col("tombstones").cast("bigint").alias("tombstones"),
+                "first_offset", "last_offset", F.col("offset_gaps").cast("bigint").alias("offset_gaps"),
+                "min_ts", "max_ts",
                 F.coalesce("late_messages", F.lit(0)).cast("bigint").alias("late_messages"),
-                F.coalesce("retries", F.lit(0)).cast("bigint").alias("retries"))
+                F.col("retries").cast("bigint").alias("retries"))
     )
 
 
