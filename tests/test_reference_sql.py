@@ -49,6 +49,7 @@ PAIRS = {
     "scd2_replay": (jobs.scd2_replay, ref.PARTNER_REPLAY_BY_DAY),
     "md5_key": (jobs.md5_key_job, ref.MD5_KEYS),
     "record_fingerprint": (jobs.record_fingerprint, ref.RECORD_FINGERPRINTS),
+    "crc32_key": (jobs.crc32_key, ref.CRC32_KEYS),
 }
 
 

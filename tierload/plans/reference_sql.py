@@ -465,3 +465,17 @@ RECORD_FINGERPRINTS = (
         + ") AS key_text, count(*) AS copies FROM order_staging GROUP BY 1")
     + ")"
 )
+
+
+# CRC-32 of ASCII text (one code point per byte): per byte, xor it in and take
+# eight reflected steps with the IEEE polynomial 0xEDB88320 (= 3988292384).
+CRC32_KEYS = """
+SELECT sku,
+       CAST(xor(list_reduce(
+                  list_prepend(CAST(4294967295 AS BIGINT),
+                               list_transform(string_split(sku, ''), lambda c: CAST(unicode(c) AS BIGINT))),
+                  lambda acc, b: list_reduce(list_prepend(xor(acc, b), range(8)),
+                                             lambda x, i: xor(x >> 1, 3988292384 & -(x & 1)))),
+                4294967295) AS VARCHAR) AS crc
+FROM (SELECT DISTINCT sku FROM order_raw)
+"""
