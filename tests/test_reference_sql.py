@@ -50,6 +50,7 @@ PAIRS = {
     "md5_key": (jobs.md5_key_job, ref.MD5_KEYS),
     "record_fingerprint": (jobs.record_fingerprint, ref.RECORD_FINGERPRINTS),
     "crc32_key": (jobs.crc32_key, ref.CRC32_KEYS),
+    "raw_to_refined": (jobs.raw_to_refined, ref.REFINED_INCREMENT),
 }
 
 

@@ -479,3 +479,35 @@ SELECT sku,
                 4294967295) AS VARCHAR) AS crc
 FROM (SELECT DISTINCT sku FROM order_raw)
 """
+
+# Landing lines as history rows, stamped with the run time and batch id of the
+# runnable jobs (2024-07-15 00:00 UTC, ORDJB900_20240715000000).
+LANDED_HISTORY = """
+SELECT value AS payload, CAST(999999 AS BIGINT) AS intgtn_fbrc_msg_id,
+       TIMESTAMPTZ '2024-07-15 00:00:00+00' AS ins_gmt_ts, 'ORDJB900_20240715000000' AS ld_jb_nr
+FROM landing_lines
+"""
+
+REFINED_INCREMENT = f"""
+WITH m AS (
+  SELECT coalesce(max(ld_ts) FILTER (WHERE lower(jb_stts_cd) = 'success' AND tgt_rec_qty > 0
+                                       AND CAST(ld_ts AS DATE) <> DATE '9999-12-31'),
+                  TIMESTAMPTZ '1900-01-01 00:00:00+00') AS mark
+  FROM load_audit WHERE obj_nm = 'ord_orders' AND dta_lyr_nm = 'rw_ref')
+SELECT {_BUSINESS}, ins_gmt_ts, ld_jb_nr
+FROM order_raw CROSS JOIN m
+WHERE ins_gmt_ts > m.mark
+"""
+
+LINES_PER_FILE = """
+SELECT file_name, count(*) AS lines_landed FROM landing_lines GROUP BY file_name
+"""
+
+FIRST_COPY_PER_MESSAGE = """
+SELECT topic, decode(key) AS account, "partition", "offset", copies
+FROM (SELECT topic, key, "partition", "offset",
+             row_number() OVER (PARTITION BY topic, key, value ORDER BY "timestamp", "partition", "offset") AS rn,
+             count(*) OVER (PARTITION BY topic, key, value) AS copies
+      FROM topic_messages WHERE value IS NOT NULL)
+WHERE rn = 1
+"""
