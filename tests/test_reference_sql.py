@@ -51,6 +51,7 @@ PAIRS = {
     "record_fingerprint": (jobs.record_fingerprint, ref.RECORD_FINGERPRINTS),
     "crc32_key": (jobs.crc32_key, ref.CRC32_KEYS),
     "raw_to_refined": (jobs.raw_to_refined, ref.REFINED_INCREMENT),
+    "split_record": (jobs.split_record, ref.SPLIT_PARTNER_LINES),
 }
 
 

@@ -511,3 +511,14 @@ FROM (SELECT topic, key, "partition", "offset",
       FROM topic_messages WHERE value IS NOT NULL)
 WHERE rn = 1
 """
+
+# Fields of each non-blank partner line: a field is a double-quoted run (with
+# backslash escapes) or a run of non-commas, each followed by a comma.
+SPLIT_PARTNER_LINES = r"""
+SELECT file_name, line_no,
+       list_transform(regexp_extract_all(line || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1),
+                      lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                                     THEN replace(substr(f, 2, length(f) - 2), '\"', '"') ELSE f END) AS fields
+FROM partner_feed_lines
+WHERE length(trim(line, ' ')) > 0
+"""
