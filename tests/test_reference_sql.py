@@ -52,6 +52,8 @@ PAIRS = {
     "crc32_key": (jobs.crc32_key, ref.CRC32_KEYS),
     "raw_to_refined": (jobs.raw_to_refined, ref.REFINED_INCREMENT),
     "split_record": (jobs.split_record, ref.SPLIT_PARTNER_LINES),
+    "align_to_schema": (jobs.align_to_schema, ref.ALIGNED_PARTNER_LINES),
+    "drift_projection": (jobs.drift_projection, ref.DRIFT_PROJECTED_LINES),
 }
 
 

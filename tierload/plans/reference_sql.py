@@ -522,3 +522,45 @@ SELECT file_name, line_no,
 FROM partner_feed_lines
 WHERE length(trim(line, ' ')) > 0
 """
+
+_SPLIT_FIELD = r"""regexp_extract_all(@TEXT@ || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1)"""
+_UNQUOTE = r"""list_transform(@FIELDS@, lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                                     THEN replace(substr(f, 2, length(f) - 2), '\"', '"') ELSE f END)"""
+
+
+def _split_sql(text: str) -> str:
+    return _UNQUOTE.replace("@FIELDS@", _SPLIT_FIELD.replace("@TEXT@", text))
+
+
+def _position(target: str) -> str:
+    found = f"coalesce(list_position(list_reverse(canon), '{target}'), 0)"
+    return f"CASE WHEN {found} > 0 THEN len(canon) - {found} + 1 END"
+
+
+def _aligned(columns: list[str], trimmed: bool) -> str:
+    header = f"""
+WITH h AS (
+  SELECT file_name, line AS header,
+         list_transform({_split_sql('line')},
+                        lambda f: CASE lower(translate(trim(f, ' '), '@:- ()', '____'))
+                                  WHEN '_ns_unit_cost_usd' THEN 'unit_cost'
+                                  ELSE lower(translate(trim(f, ' '), '@:- ()', '____')) END) AS canon
+  FROM partner_feed_lines WHERE line_no = 1),
+p AS (SELECT file_name, header, {", ".join(f"{_position(c)} AS p_{c}" for c in columns)} FROM h),
+d AS (
+  SELECT l.file_name, l.line_no, {_split_sql('l.line')} AS fields, p.*
+  FROM partner_feed_lines l JOIN p ON l.file_name = p.file_name
+  WHERE length(trim(l.line, ' ')) > 0 AND l.line <> p.header)
+"""
+    if trimmed:
+        cols = [f"CASE WHEN p_{c} IS NULL OR p_{c} > len(fields) THEN '' ELSE trim(fields[p_{c}], ' ') END AS {c}"
+                for c in columns]
+    else:
+        cols = [f"CASE WHEN p_{c} IS NULL OR p_{c} > len(fields) THEN NULL ELSE fields[p_{c}] END AS {c}"
+                for c in columns]
+    return header + f"SELECT file_name, line_no, {', '.join(cols)} FROM d"
+
+
+_PARTNER_TARGETS = ["ptnr_id", "sku", "snapshot_dt", "on_hand_qty", "unit_cost", "crncy", "warehouse"]
+ALIGNED_PARTNER_LINES = _aligned(_PARTNER_TARGETS, trimmed=True)
+DRIFT_PROJECTED_LINES = _aligned(_PARTNER_TARGETS + ["comments"], trimmed=False)
