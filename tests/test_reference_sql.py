@@ -54,6 +54,7 @@ PAIRS = {
     "split_record": (jobs.split_record, ref.SPLIT_PARTNER_LINES),
     "align_to_schema": (jobs.align_to_schema, ref.ALIGNED_PARTNER_LINES),
     "drift_projection": (jobs.drift_projection, ref.DRIFT_PROJECTED_LINES),
+    "schema_drift_report": (jobs.schema_drift_report, ref.PARTNER_FILE_PROFILE),
 }
 
 

@@ -564,3 +564,29 @@ d AS (
 _PARTNER_TARGETS = ["ptnr_id", "sku", "snapshot_dt", "on_hand_qty", "unit_cost", "crncy", "warehouse"]
 ALIGNED_PARTNER_LINES = _aligned(_PARTNER_TARGETS, trimmed=True)
 DRIFT_PROJECTED_LINES = _aligned(_PARTNER_TARGETS + ["comments"], trimmed=False)
+
+_CANON = "CASE lower(n) WHEN '_ns_unit_cost_usd' THEN 'unit_cost' ELSE lower(n) END"
+_TARGET_LIST = "[" + ", ".join(f"'{t}'" for t in _PARTNER_TARGETS) + "]"
+_DATA_LINE = "length(trim(l.line, ' ')) > 0 AND l.line <> hc.header"
+
+PARTNER_FILE_PROFILE = f"""
+WITH hn AS (
+  SELECT file_name, line AS header, len({_split_sql('line')}) AS nh,
+         list_transform({_split_sql('line')}, lambda f: translate(trim(f, ' '), '@:- ()', '____')) AS names
+  FROM partner_feed_lines WHERE line_no = 1),
+hc AS (SELECT *, list_transform(names, lambda n: {_CANON}) AS canon FROM hn),
+s AS (
+  SELECT l.file_name,
+         count(*) FILTER (WHERE {_DATA_LINE}) AS data_lines,
+         count(*) FILTER (WHERE length(trim(l.line, ' ')) = 0) AS blank_lines,
+         count(*) FILTER (WHERE l.line_no <> 1 AND l.line = hc.header) AS repeated_headers,
+         count(*) FILTER (WHERE {_DATA_LINE} AND len({_split_sql('l.line')}) < hc.nh) AS short_rows,
+         count(*) FILTER (WHERE {_DATA_LINE} AND len({_split_sql('l.line')}) > hc.nh) AS long_rows
+  FROM partner_feed_lines l LEFT JOIN hc ON l.file_name = hc.file_name
+  GROUP BY l.file_name)
+SELECT s.file_name, hc.header,
+       list_filter({_TARGET_LIST}, lambda t: NOT list_contains(hc.canon, t)) AS missing,
+       list_filter(hc.names, lambda n: NOT list_contains({_TARGET_LIST}, {_CANON})) AS extra,
+       data_lines, blank_lines, repeated_headers, short_rows, long_rows
+FROM s LEFT JOIN hc ON s.file_name = hc.file_name
+"""
