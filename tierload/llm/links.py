@@ -1,18 +1,19 @@
 """Classes of similar items, from shared buckets to connected components.
 
-Items that may be similar share a bucket. A bucket of any size costs work in
-proportion to its members: each is compared with the bucket's smallest item
-first, and what is found equal that way is one class from then on. Only members
-that stayed outside the class of the smallest item are compared with the rest
-of their bucket, and only where a short sketch allows it. So no link between
-classes is lost, and a group of many copies is never expanded into pairs.
+Items that may be similar share a bucket. Each bucket has a hub, the member
+that shares most buckets with others: in a group of edited copies that is the
+original or a copy close to it. All members are compared with the hub first,
+and what is found similar that way is one class from then on. Only members that
+stayed outside the hub's class are compared with the rest of their bucket, and
+only where a short sketch allows it. So no link between classes is lost, and a
+group of many copies is not expanded into pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierload.llm.common import sized, stored
@@ -40,39 +41,36 @@ def components(links: DataFrame) -> DataFrame:
                        .unionByName(least.select("node", F.col("least").alias("root"))).distinct(), "links")
 
 
-def _close(limit: int):
-    apart = F.aggregate(F.zip_with("x.sketch", "y.sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, d: n + d)
-    return apart <= limit
-
-
-def linked_classes(items: DataFrame, verify: Callable[[DataFrame], DataFrame], limit: int) -> DataFrame:
+def linked_classes(items: DataFrame, verify: Callable[[DataFrame], DataFrame], close: Callable[[Column, Column], Column]) -> DataFrame:
     """Classes of the items (node, buckets, sketch) as (node, root), see `components`.
 
     `items` should be stored, as it is read again. `verify` takes distinct pairs
-    (a, b) and returns those that are similar. Pairs whose sketches (arrays of
-    64-bit numbers) differ in more than `limit` bits can't be similar.
+    (a, b) and returns those that are similar. `close` tells from two sketches
+    (arrays of 64-bit numbers) whether their items can be similar.
     """
     entries = items.select(F.explode("buckets").alias("bucket"), "node")
-    shared = stored(entries.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n"))
-                    .where("first < last"), "buckets")
-    # The two ends of a bucket are all of it, unless it has more members.
-    crowded = shared.where("n > 2").select("bucket", "first")
+    shared = stored(entries.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("n"))
+                    .where("a < b"), "buckets")
+    # The two ends of a bucket are all of it, unless it has more entries.
+    crowded = shared.where("n > 2").select("bucket", "n")
     members = stored(items.select(F.explode("buckets").alias("bucket"), "node", "sketch").join(sized(crowded, 24), "bucket")
                      .dropDuplicates(["bucket", "node"]), "bucket-members")
-    pairs = shared.select(F.col("first").alias("a"), F.col("last").alias("b")) \
-                  .unionByName(members.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b"))).distinct()
-    links = stored(verify(stored(pairs, "pairs")), "verified")
-    classes = components(links)
+    company = members.groupBy("node").agg(F.sum("n").alias("company"))
+    hubs = stored(members.select("bucket", "node").join(sized(stored(company, "company"), 24), "node")
+                  .groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("most")).select("bucket", F.col("most.node").alias("hub")), "hubs")
+    members = members.join(sized(hubs, 24), "bucket")
+    pairs = shared.where("n = 2").select("a", "b").unionByName(
+        members.where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))).distinct()
+    classes = components(stored(verify(stored(pairs, "pairs")), "verified"))
 
     labelled = members.join(sized(classes, 24), "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
-    main = labelled.where("node = first").select("bucket", F.col("label").alias("main"))
-    labelled = stored(labelled.join(main, "bucket"), "bucket-labels")
+    main = labelled.where("node = hub").select("bucket", F.col("label").alias("main"))
+    labelled = stored(labelled.where("node <> hub").join(main, "bucket"), "bucket-labels")
     outside = labelled.where("label <> main")
-    open_buckets = outside.select("bucket").distinct()
-    rest = outside.alias("x").join(
-        labelled.where("node <> first").join(open_buckets, "bucket", "left_semi").alias("y"),
-        (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.label") != F.col("y.label"))
-        & ((F.col("y.label") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))) & _close(limit))
+    x, y = outside.alias("x"), labelled.join(outside.select("bucket").distinct(), "bucket", "left_semi").alias("y")
+    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.label") != F.col("y.label"))
+                  & ((F.col("y.label") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
+                  & close(F.col("x.sketch"), F.col("y.sketch")))
     rest = stored(rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "pairs")
     more = stored(verify(rest), "verified")
     if more.isEmpty():
