@@ -53,10 +53,9 @@ def linked_classes(items: DataFrame, verify: Callable[[DataFrame], DataFrame], c
                     .where("a < b"), "buckets")
     # The two ends of a bucket are all of it, unless it has more entries.
     crowded = shared.where("n > 2").select("bucket", "n")
-    members = stored(items.select(F.explode("buckets").alias("bucket"), "node", "sketch").join(sized(crowded, 24), "bucket")
-                     .dropDuplicates(["bucket", "node"]), "bucket-members")
+    members = stored(entries.join(sized(crowded, 24), "bucket").distinct(), "bucket-members")
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
-    hubs = stored(members.select("bucket", "node").join(sized(stored(company, "company"), 24), "node")
+    hubs = stored(members.join(sized(stored(company, "company"), 24), "node")
                   .groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("most")).select("bucket", F.col("most.node").alias("hub")), "hubs")
     members = members.join(sized(hubs, 24), "bucket")
     pairs = shared.where("n = 2").select("a", "b").unionByName(
@@ -67,10 +66,15 @@ def linked_classes(items: DataFrame, verify: Callable[[DataFrame], DataFrame], c
     main = labelled.where("node = hub").select("bucket", F.col("label").alias("main"))
     labelled = stored(labelled.where("node <> hub").join(main, "bucket"), "bucket-labels")
     outside = labelled.where("label <> main")
-    x, y = outside.alias("x"), labelled.join(outside.select("bucket").distinct(), "bucket", "left_semi").alias("y")
+    inside = labelled.join(outside.select("bucket").distinct(), "bucket", "left_semi")
+    about = stored(items.join(sized(stored(inside.select("node").distinct(), "open-nodes"), 16), "node", "left_semi")
+                   .dropDuplicates(["node"]), "open-items")
+    x, y = outside.join(about, "node").alias("x"), inside.join(about, "node").alias("y")
+    # A pair that shares several buckets is compared in the smallest one.
     rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.label") != F.col("y.label"))
                   & ((F.col("y.label") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-                  & close(F.col("x.sketch"), F.col("y.sketch")))
+                  & close(F.col("x.sketch"), F.col("y.sketch"))
+                  & (F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.bucket")))
     rest = stored(rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "pairs")
     more = stored(verify(rest), "verified")
     if more.isEmpty():

@@ -12,11 +12,12 @@ candidates meet, and candidates are verified on their full texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierload.llm.common import column, row_key, sized, stored
@@ -26,9 +27,9 @@ from tierload.sources.tables import read_parquet_table
 
 SHINGLE = 5             # words
 SIMILARITY = 0.8
-REGISTERS = 256
-BAND = 6                # registers per band: documents of similarity 0.8 share a band all but 3 times in a million
-SKETCH_BITS = 48        # of 256 one-bit registers: five standard deviations above what similarity 0.8 leaves unequal
+REGISTERS = 512         # all of them estimate similarity, the first BANDS * BAND find candidates
+BANDS, BAND = 42, 6     # documents of similarity 0.8 share a band all but 3 times in a million
+SKETCH_BITS = 4         # of each register are kept to tell pairs that cannot be similar
 _ID_BITS = 44
 
 
@@ -74,10 +75,11 @@ def _signatures(texts: list[str | None]) -> tuple[list, list]:
     """Buckets and sketch per text; both None for a text without words."""
     words = Words(texts)
     kept = registers(*shingles(words), len(texts))
-    bands = np.zeros((len(texts), REGISTERS // BAND), np.uint64) + np.arange(REGISTERS // BAND, dtype=np.uint64)
+    bands = np.zeros((len(texts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
     for j in range(BAND):
-        bands = mix(bands ^ kept[:, j:REGISTERS - REGISTERS % BAND:BAND])
-    bits = np.packbits((mix(kept) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+        bands = mix(bands ^ kept[:, j:BANDS * BAND:BAND])
+    bits = np.concatenate([np.packbits((mix(kept) >> np.uint64(j) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+                           for j in range(SKETCH_BITS)], axis=1)
     some = np.diff(words.firsts) > 0
     return ([b if s else None for b, s in zip(bands.view(np.int64), some)], [b if s else None for b, s in zip(bits, some)])
 
@@ -105,6 +107,19 @@ def similarity(a: str | None, b: str | None) -> float:
     return probability_jaccard(ids[:cut], count[:cut].astype(float), ids[cut:], count[cut:].astype(float))
 
 
+def can_be_similar(threshold: float) -> Callable[[Column, Column], Column]:
+    """Whether two sketches differ in no more registers than `threshold` leaves unequal, and four standard deviations."""
+    apart = (1 - threshold) * (1 - 0.5 ** SKETCH_BITS)
+    most = int(REGISTERS * apart + 4 * (REGISTERS * apart * (1 - apart)) ** 0.5)
+    words = REGISTERS // 64
+
+    def close(x: Column, y: Column) -> Column:
+        unequal = [reduce(Column.bitwiseOR, [x[i + j * words].bitwiseXOR(y[i + j * words]) for j in range(SKETCH_BITS)]) for i in range(words)]
+        return sum(map(F.bit_count, unequal)) <= most
+
+    return close
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """The class of each document: documents linked by a similarity of `threshold` or more, directly or in a chain.
 
@@ -135,7 +150,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     def verify(pairs: DataFrame) -> DataFrame:
         return with_texts(pairs, rows.select("node", "text")).where(alike("text_a", "text_b") >= threshold).select("a", "b")
 
-    classes = linked_classes(signed.select("node", "buckets", "sketch"), verify, SKETCH_BITS)
+    classes = linked_classes(signed.select("node", "buckets", "sketch"), verify, can_be_similar(threshold))
     labelled = signed.select("row", "doc_id", "node").join(sized(classes, 24), "node", "left") \
                      .select("row", "doc_id", F.coalesce("root", "node").alias("class"))
     firsts = labelled.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
