@@ -3,7 +3,7 @@ timestamp text normalization."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def batch_id(job_name: str, at: datetime) -> str:
     return f"{job_name}_{at.strftime(_PY_BATCH_TIME_FORMAT)}"
 
 
+def utc_from_micros(micros: int | None) -> datetime | None:
+    """The UTC time `micros` after 1970; unlike a fetched timestamp it does not depend on the driver's time zone."""
+    return None if micros is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
 def batch_time(batch: Column | str) -> Column:
     """Load time carried by a batch id: the text after the last `_`, read as
     yyyyMMddHHmmss (session time zone, UTC in this library). NULL when the id

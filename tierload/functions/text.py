@@ -40,7 +40,8 @@ def normalize_header_name(c: Column | str) -> Column:
 
 # A field is either a double-quoted run (backslash escapes allowed inside) or any
 # run of non-commas; each field is followed by a comma, so we append one to the line.
-_FIELD_PATTERN = r'("(?:[^"\\]|\\.)*"|[^,]*),'
+# Possessive repeats keep no way back, so a quoted run may be of any length.
+_FIELD_PATTERN = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,]*),'
 
 
 def split_delimited(line: Column | str) -> Column:

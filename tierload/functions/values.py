@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tierload.functions.text import col_
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Optional sign, digits, optional point and fraction, optional exponent.
-DOUBLE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DOUBLE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 # Optional sign, digits, optional point and fraction; no exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def is_empty(c: Column | str) -> Column:
@@ -61,7 +61,7 @@ def parse_date(c: Column | str, pattern: str) -> Column:
     systems, while Spark's parser alone would accept it.
     """
     c = col_(c)
-    shape = "^" + "".join("[0-9]" if ch.isalpha() else _escape(ch) for ch in pattern) + "$"
+    shape = "^" + "".join("[0-9]" if ch.isalpha() else _escape(ch) for ch in pattern) + "\\z"
     return F.when(c.rlike(shape), F.try_to_date(c, pattern))
 
 

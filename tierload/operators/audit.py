@@ -9,14 +9,14 @@ a typed literal so that the filter is pushed into the scan of the layer.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierload.context import NEVER_LOADED, RunContext
-from tierload.functions.batch import batch_time
+from tierload.functions.batch import batch_time, utc_from_micros
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("btch_id", T.StringType()),
@@ -62,13 +62,16 @@ def high_water_mark(audit: DataFrame, object_name: str, layer: str) -> datetime:
     """The mark of one object and layer, as a UTC datetime (a scalar)."""
     row = (
         audit.where((F.col("obj_nm") == object_name) & (F.col("dta_lyr_nm") == layer) & qualifies())
-        .agg(F.max("ld_ts").alias("m"))
+        .agg(F.unix_micros(F.max("ld_ts")).alias("m"))
         .first()
     )
-    m = row["m"] if row else None
-    if m is None:
-        return NEVER_LOADED
-    return m.replace(tzinfo=timezone.utc) if m.tzinfo is None else m.astimezone(timezone.utc)
+    return utc_from_micros(row["m"]) or NEVER_LOADED
+
+
+def successes(audit: DataFrame, object_name: str, layer: str, batch: str) -> int:
+    """How often a batch has succeeded in a hop: the number of the part its next run writes."""
+    return audit.where((F.col("obj_nm") == object_name) & (F.col("dta_lyr_nm") == layer) & (F.col("btch_id") == batch)
+                       & (F.lower("jb_stts_cd") == SUCCESS)).count()
 
 
 def after_mark(df: DataFrame, mark: datetime, ts: str = "ins_gmt_ts") -> DataFrame:

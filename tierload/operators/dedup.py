@@ -34,7 +34,7 @@ def dedup_payload(df: DataFrame, payload: str = "payload",
     return keep_first(df, [payload], list(order))
 
 
-def dedup_rows(df: DataFrame, ignore: Sequence[str] = ("intgtn_fbrc_msg_id", "ins_gmt_ts")) -> DataFrame:
+def dedup_rows(df: DataFrame, ignore: Sequence[str] = ("ins_gmt_ts", "intgtn_fbrc_msg_id")) -> DataFrame:
     """Rows equal in every column but `ignore` (NULL equals NULL) collapse to
     the member with the earliest insert time, then the smallest message id."""
     keys = [c for c in df.columns if c not in ignore]

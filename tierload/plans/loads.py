@@ -3,8 +3,10 @@
     landing files --fl_hist--> history --hist_rw--> raw + error --rw_ref--> refined
 
 Each hop reads only what is new (rows stamped after its audit mark), writes
-its batch into its own partition (so a retry with the same batch id replaces
-rather than duplicates), then appends its audit row. Counts in the audit row
+its batch into its own partition, then appends its audit row. A retry after a
+failure replaces what the failed attempt left, under that attempt's load time;
+a batch that runs again after a success adds a further part with its own audit
+row, so no rows and no audit rows are lost. Counts in the audit row
 come from `Observation`s on the writes themselves, not from re-reading. A
 failing hop appends a `failed` audit row and re-raises, which stops the run.
 """
@@ -24,6 +26,7 @@ from tierload.context import FILE_MESSAGE_ID, RunContext
 from tierload.operators import audit as au
 from tierload.operators.dedup import dedup_payload
 from tierload.operators.documents import flatten_documents, to_staging, PREVIEW_CHARS
+from tierload.functions.batch import utc_from_micros
 from tierload.functions.json import is_json_object
 from tierload.operators.quality import ERROR_CODE, ORDER_RULES, cast_staging_types, validate
 from tierload.sources.files import read_text_lines
@@ -64,7 +67,7 @@ REFINED_SCHEMA = T.StructType(
                              T.StructField("ref_btch_id", _S)]
 )
 REFINED_COLUMNS = [f.name for f in REFINED_SCHEMA.fields if f.name != "ref_btch_id"]
-AUDIT_PARTITIONS = ("obj_nm", "dta_lyr_nm", "btch_id")
+AUDIT_PARTITIONS = ("obj_nm", "dta_lyr_nm", "btch_id", "jb_stts_cd")
 QUARANTINE_MESSAGE = "payload is not a valid JSON document"
 NOT_AVAILABLE = "N/A"
 
@@ -102,24 +105,34 @@ class HopOutcome:
     extra: dict = field(default_factory=dict)
 
 
+def next_part(spark: SparkSession, tables: LoadTables, ctx: RunContext, layer: str) -> int:
+    return au.successes(tables.audit.read(spark), ctx.object_name, layer, ctx.batch_id)
+
+
+def resumed(spark: SparkSession, table: LayerTable, ctx: RunContext, part: int = 0) -> RunContext:
+    """The run's context with the load time of an earlier attempt at the same part, if one left rows."""
+    first = table.first_stamp(spark, ctx.batch_id, part)
+    return ctx if first is None else ctx.with_(run_time=first, batch=ctx.batch_id)
+
+
 def utc_now() -> datetime:
     return datetime.now(timezone.utc)
 
 
 def audited(spark: SparkSession, tables: LoadTables, ctx: RunContext, layer: str,
-            body: Callable[[], HopOutcome], file_name: str | None = None) -> HopOutcome:
+            body: Callable[[], HopOutcome], file_name: str | None = None, part: int = 0) -> HopOutcome:
     """Run a hop; append its audit row after its data, or a failed row and re-raise."""
     started = utc_now()
     try:
         outcome = body()
     except Exception:
         row = au.audit_row(spark, ctx, layer, au.FAILED, started, utc_now(), None, 0, 0, 0, file_name)
-        tables.audit.write_batches(row)
+        tables.audit.write_batches(row, part=part)
         raise
     if outcome.ran:
         row = au.audit_row(spark, ctx, layer, au.SUCCESS, started, utc_now(), outcome.load_time,
                            outcome.src, outcome.tgt, outcome.err, file_name)
-        tables.audit.write_batches(row)
+        tables.audit.write_batches(row, part=part)
     return outcome
 
 
@@ -138,7 +151,11 @@ def land_lines(lines: DataFrame, ctx: RunContext, value: str = "value") -> DataF
 
 
 def file_to_history(spark: SparkSession, landing_folder: str, tables: LoadTables, ctx: RunContext) -> HopOutcome:
-    """Land every line of the landing folder into history and audit `fl_hist`."""
+    """Land every line of the landing folder into history and audit `fl_hist`.
+
+    The folder is read whole, so landing a batch again replaces it, on whatever day."""
+    ctx = resumed(spark, tables.history, ctx)
+
     def body() -> HopOutcome:
         obs = Observation("fl_hist")
         rows = land_lines(read_text_lines(spark, landing_folder), ctx).observe(obs, F.count(F.lit(1)).alias("n"))
@@ -269,26 +286,28 @@ def history_to_raw(spark: SparkSession, tables: LoadTables, ctx: RunContext,
         increment = au.after_mark(source(mark), mark)
         if increment.isEmpty():
             return HopOutcome(au.RAW_LAYER, False)
-        src_obs, raw_obs, err_obs = Observation("src"), Observation("raw"), Observation("err")
-        survivors = dedup_payload(increment).observe(
-            src_obs, F.count(F.lit(1)).alias("n"), F.max("ins_gmt_ts").alias("latest")
-        )
+        run = resumed(spark, tables.raw, ctx, part)
+        new_obs, src_obs, raw_obs, err_obs = Observation("new"), Observation("src"), Observation("raw"), Observation("err")
+        # The mark moves past re-sent payloads too, so it is taken before they are dropped.
+        increment = increment.observe(new_obs, F.unix_micros(F.max("ins_gmt_ts")).alias("latest"))
+        survivors = dedup_payload(increment).observe(src_obs, F.count(F.lit(1)).alias("n"))
         tagged = order_rows(survivors).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            raw = raw_rows(tagged, ctx)
+            raw = raw_rows(tagged, run)
             if custom_sql:
                 raw.createOrReplaceTempView("temp_view")
                 raw = spark.sql(custom_sql)
             target = raw_table or tables.raw
-            target.write_batches(raw.observe(raw_obs, F.count(F.lit(1)).alias("n")))
-            tables.error.write_batches(error_rows(tagged, ctx).observe(err_obs, F.count(F.lit(1)).alias("n")))
+            target.write_batches(raw.observe(raw_obs, F.count(F.lit(1)).alias("n")), part=part)
+            tables.error.write_batches(error_rows(tagged, run).observe(err_obs, F.count(F.lit(1)).alias("n")), part=part)
         finally:
             tagged.unpersist()
         src = src_obs.get
         return HopOutcome(au.RAW_LAYER, True, int(src["n"]), int(raw_obs.get["n"]), int(err_obs.get["n"]),
-                          src["latest"])
+                          utc_from_micros(new_obs.get["latest"]))
 
-    return audited(spark, tables, ctx, au.RAW_LAYER, body)
+    part = next_part(spark, tables, ctx, au.RAW_LAYER)
+    return audited(spark, tables, ctx, au.RAW_LAYER, body, part=part)
 
 
 # ---------------------------------------------------------------- rw_ref
@@ -318,13 +337,14 @@ def raw_to_refined(spark: SparkSession, tables: LoadTables, ctx: RunContext,
             return HopOutcome(au.REFINED_LAYER, False)
         obs = Observation("rw_ref")
         rows = new.select(*REFINED_COLUMNS).withColumn("ref_btch_id", F.lit(ctx.batch_id)).observe(
-            obs, F.count(F.lit(1)).alias("n"), F.max("ins_gmt_ts").alias("latest")
+            obs, F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("ins_gmt_ts")).alias("latest")
         )
-        tables.refined.write_batches(rows)
+        tables.refined.write_batches(rows, part=part)
         got = obs.get
-        return HopOutcome(au.REFINED_LAYER, True, int(got["n"]), int(got["n"]), 0, got["latest"])
+        return HopOutcome(au.REFINED_LAYER, True, int(got["n"]), int(got["n"]), 0, utc_from_micros(got["latest"]))
 
-    return audited(spark, tables, ctx, au.REFINED_LAYER, body)
+    part = next_part(spark, tables, ctx, au.REFINED_LAYER)
+    return audited(spark, tables, ctx, au.REFINED_LAYER, body, part=part)
 
 
 def layered_load(spark: SparkSession, landing_folder: str, tables: LoadTables, ctx: RunContext,

@@ -4,7 +4,8 @@ versioned rewrites.
 A layer table is a Parquet folder partitioned by batch id. Appending a batch
 overwrites only that batch's partition (dynamic partition overwrite), so a
 retry with the same batch id replaces its own earlier attempt instead of
-adding duplicates. A table rewritten as a whole (the versioned partner table)
+adding duplicates. A batch that runs again after a success writes a further
+numbered part and leaves the earlier ones alone. A table rewritten as a whole (the versioned partner table)
 gets a new version folder per write; the new version becomes current only
 once Spark's commit has written its success marker, and the files being read
 are never overwritten.
@@ -14,11 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierload.functions.batch import utc_from_micros
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -60,6 +64,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 DAY_COLUMN = "ld_dt"
+PART_COLUMN = "ld_part"
 
 
 @dataclass(frozen=True)
@@ -82,12 +87,11 @@ class LayerTable:
 
     @property
     def layout(self) -> tuple[str, ...]:
-        return ((DAY_COLUMN,) if self.day_from else ()) + tuple(self.partition_by)
+        return ((DAY_COLUMN,) if self.day_from else ()) + tuple(self.partition_by) + (PART_COLUMN,)
 
     def _stored_schema(self) -> T.StructType:
-        if not self.day_from:
-            return self.schema
-        return T.StructType(self.schema.fields + [T.StructField(DAY_COLUMN, T.DateType())])
+        day = [T.StructField(DAY_COLUMN, T.DateType())] if self.day_from else []
+        return T.StructType(self.schema.fields + day + [T.StructField(PART_COLUMN, T.IntegerType())])
 
     def read(self, spark: SparkSession, since=None) -> DataFrame:
         """The table's rows; with `since` (a UTC datetime) only the day
@@ -99,19 +103,28 @@ class LayerTable:
             df = df.where(F.col(DAY_COLUMN) >= F.lit(since.date()))
         return df.select(*self.columns)
 
-    def _stored(self, df: DataFrame) -> DataFrame:
-        out = conform(df, self.schema)
+    def first_stamp(self, spark: SparkSession, batch: str, part: int, stamp: str = "ins_gmt_ts",
+                    batch_column: str = "ld_jb_nr") -> datetime | None:
+        """The earliest `stamp` that a part of a batch holds already, from that part's files only."""
+        if not path_exists(spark, self.path):
+            return None
+        rows = spark.read.schema(self._stored_schema()).parquet(self.path) \
+                    .where((F.col(batch_column) == batch) & (F.col(PART_COLUMN) == part))
+        return utc_from_micros(rows.agg(F.unix_micros(F.min(stamp))).first()[0])
+
+    def _stored(self, df: DataFrame, part: int = 0) -> DataFrame:
+        out = conform(df, self.schema).withColumn(PART_COLUMN, F.lit(part))
         if self.day_from:
             out = out.withColumn(DAY_COLUMN, F.to_date(F.col(self.day_from)))
         return out
 
-    def write_batches(self, df: DataFrame, rebalance: bool = False) -> None:
-        """Replace the partitions present in `df`; others are untouched.
+    def write_batches(self, df: DataFrame, rebalance: bool = False, part: int = 0) -> None:
+        """Replace the partitions present in `df`, in this part of their batch; others are untouched.
 
         A load writes one batch, so each task writes one file and no shuffle is
         needed; `rebalance` spreads a write that spans many partition values.
         """
-        out = self._stored(df)
+        out = self._stored(df, part)
         if rebalance:
             out = out.hint("rebalance", *self.layout)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
