@@ -63,6 +63,18 @@ def _codes(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "vec").mapInPandas(code, "node bigint, code binary")
 
 
+def _query_codes(nodes: DataFrame) -> DataFrame:
+    """(node, code) to compare with `_codes`: the direction alone, without a last component, ranks by inner product."""
+
+    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = np.stack(batch["vec"])
+            packed = np.rint(np.hstack([x / np.abs(x).max(1, keepdims=True), np.zeros((len(x), 1))]) * 127).astype(np.int8)
+            yield pd.DataFrame({"node": batch["node"], "code": [row.tobytes() for row in packed]}, batch.index)
+
+    return nodes.select("node", "vec").mapInPandas(code, "node bigint, code binary")
+
+
 def _matrix(codes) -> np.ndarray:
     return np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float32)
 
@@ -210,7 +222,8 @@ def nearest(vectors: DataFrame, every: int, k: int, key: str = "vec_id", vector:
     members = named.withColumn("turn", F.row_number().over(same)).where(F.col("turn") <= k + 1).drop("turn")
     codes = stored(_codes(kinds), "codes")
     asking = named.where(F.col("vec_id") % every == 0)
-    starts = asking.select("node").distinct().join(codes, "node").select(F.col("node").alias("query"), "code", F.col("node").alias("start"))
+    asked = _query_codes(kinds.join(asking.select("node").distinct(), "node", "left_semi"))
+    starts = asked.select(F.col("node").alias("query"), "code", F.col("node").alias("start"))
     pools = walk(neighbour_graph(codes), codes, starts)
     product = F.aggregate(F.zip_with("q.vec", "c.vec", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     scored = pools.join(kinds.alias("q"), F.col("query") == F.col("q.node")).join(kinds.alias("c"), F.col("id") == F.col("c.node")) \
