@@ -38,6 +38,23 @@ def test_flatten_small_cases(spark):
     })
 
 
+def test_values_stay_as_written(spark):
+    # Made-up values: numbers that a parser would rewrite, text that holds JSON, and odd characters.
+    values = ["1.50", "1e3", "-0.0", "1234567890123456789012", "0.1000", "true", '"5"', '"=x"', r'"a\"b\\\\"', '"12, -3"', '""',
+              r'"{\"name\":\"no\"}"', r'"\u00e9\n=1"', "null"]
+    docs = [f'{{"hdr": {{"x":[1.0,"y"],"ID" : {v}}},"items":[{{"sku":{v}}}]}}' for v in values]
+    rows = flatten_documents(frame(spark, docs), keep=["id"], objects=OBJECTS, items=ITEMS).orderBy("id").collect()
+    want = [json.loads(v, parse_float=str, parse_int=str) for v in values]
+    want = ["true" if v is True else v for v in want]
+    assert [(r.hdr_id, r.items_sku) for r in rows] == [(v, v) for v in want]
+
+
+def test_text_is_no_object(spark):
+    docs = [r'{"hdr":"{\"id\":\"1\"}","items":"[{\"sku\":\"x\"},{\"sku\":\"y\"}]"}', '{"hdr":{"id":{"a=":["=b",1.50,true]}}}']
+    rows = flatten_documents(frame(spark, docs), keep=["id"], objects=OBJECTS, items=ITEMS).orderBy("id").collect()
+    assert [(r.hdr_id, r.items_sku) for r in rows] == [(None, None), ('{"a=":["=b","1.50",true]}', None)]
+
+
 def test_flatten_matches_python_on_history(spark, tiny):
     hist = spark.read.parquet(f"{tiny}/msg_history.parquet")
     got = Counter(tuple(r) for r in flatten_documents(hist, keep=["intgtn_fbrc_msg_id"]).collect())

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierload.functions.json import field_ci, is_json_object, json_array, json_map
+from tierload.functions.json import field_ci, is_json_object, json_array, json_map, marked, value_text
 from tierload.functions.text import normalize_header_name
 from tierload.session import ensure_checkpoint_dir
 
@@ -56,14 +56,14 @@ def flatten_documents(
     """One flat text row per element of the `items` array of each valid document.
 
     Keys match ignoring case; values are string content, another scalar's
-    JSON text, or NULL. Documents that are not one valid JSON object give no
+    JSON text as written, or NULL. Documents that are not one valid JSON object give no
     rows (pass `valid_only=False` when the caller has already filtered).
     With `position`, a column of that name holds the element's index in the
     array (NULL for a document whose array is empty or absent).
     """
     src = df.where(is_json_object(payload)) if valid_only else df
     array_name, item_fields = items
-    top = src.select(*keep, json_map(payload).alias("__top"))
+    top = src.select(*keep, json_map(marked(payload)).alias("__top"))
     parts = top.select(
         *keep,
         *[json_map(field_ci(F.col("__top"), o)).alias(f"__o_{o}") for o in objects],
@@ -75,8 +75,8 @@ def flatten_documents(
     return exploded.select(
         *keep,
         *([position] if position else []),
-        *[field_ci(F.col(f"__o_{o}"), f).alias(f"{o}_{f}") for o, fields in objects.items() for f in fields],
-        *[field_ci(F.col("__item"), f).alias(f"{array_name}_{f}") for f in item_fields],
+        *[value_text(field_ci(F.col(f"__o_{o}"), f)).alias(f"{o}_{f}") for o, fields in objects.items() for f in fields],
+        *[value_text(field_ci(F.col("__item"), f)).alias(f"{array_name}_{f}") for f in item_fields],
     )
 
 
