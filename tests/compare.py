@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "landing_lines", "topic_messages", "msg_history", "order_staging", "order_raw", "partner_versions",
+    "landing_lines", "topic_messages", "msg_history", "order_staging", "order_raw", "order_refined", "partner_versions",
     "partner_changes", "partner_feed_lines", "load_audit", "exchange_rates", "party_xref", "fiscal_calendar",
 ]
 

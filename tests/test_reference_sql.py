@@ -51,6 +51,9 @@ PAIRS = {
     "record_fingerprint": (jobs.record_fingerprint, ref.RECORD_FINGERPRINTS),
     "crc32_key": (jobs.crc32_key, ref.CRC32_KEYS),
     "raw_to_refined": (jobs.raw_to_refined, ref.REFINED_INCREMENT),
+    "refined_backfill": (jobs.refined_backfill, ref.REFINED_BACKFILL),
+    "refined_vs_raw_reconciliation": (jobs.refined_vs_raw_reconciliation, ref.REFINED_RECONCILIATION),
+    "refined_to_enriched": (jobs.refined_to_enriched, ref.ENRICHED_LINES),
     "split_record": (jobs.split_record, ref.SPLIT_PARTNER_LINES),
     "align_to_schema": (jobs.align_to_schema, ref.ALIGNED_PARTNER_LINES),
     "drift_projection": (jobs.drift_projection, ref.DRIFT_PROJECTED_LINES),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,9 +69,12 @@ def high_water_mark(audit: DataFrame, object_name: str, layer: str) -> datetime:
 
 
 def successes(audit: DataFrame, object_name: str, layer: str, batch: str) -> int:
-    """How often a batch has succeeded in a hop: the number of the part its next run writes."""
+    """How often a batch has moved the mark in a hop: the number of the part its next run writes.
+
+    A run that wrote only rejects leaves the mark, so the next one reads the same rows again and replaces its part.
+    """
     return audit.where((F.col("obj_nm") == object_name) & (F.col("dta_lyr_nm") == layer) & (F.col("btch_id") == batch)
-                       & (F.lower("jb_stts_cd") == SUCCESS)).count()
+                       & qualifies()).count()
 
 
 def after_mark(df: DataFrame, mark: datetime, ts: str = "ins_gmt_ts") -> DataFrame:
@@ -127,11 +130,56 @@ def late_arrivals(raw: DataFrame, mark: datetime) -> DataFrame:
 
 def files_not_loaded(lines: DataFrame, audit: DataFrame) -> DataFrame:
     """Landing files with no successful audited file load, and their line counts."""
-    loaded = audit.where((F.col("dta_lyr_nm") == FILE_LAYER) & (F.lower(F.col("jb_stts_cd")) == SUCCESS)).select(
-        F.col("fl_nm").alias("file_name")
-    ).distinct()
     counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("line_count"))
-    return counts.join(loaded, "file_name", "left_anti")
+    return counts.join(loaded_files(audit), "file_name", "left_anti")
+
+
+def loaded_files(audit: DataFrame) -> DataFrame:
+    """(file_name) of the landing files that a successful file load has taken."""
+    return audit.where((F.col("dta_lyr_nm") == FILE_LAYER) & (F.lower(F.col("jb_stts_cd")) == SUCCESS)) \
+                .select(F.col("fl_nm").alias("file_name")).distinct()
+
+
+def per_file(row: DataFrame, counts: DataFrame) -> DataFrame:
+    """The audit row repeated for each landed file (file_name, n), with its name and line count."""
+    times = {f.name for f in AUDIT_SCHEMA.fields if isinstance(f.dataType, T.TimestampType)}
+    values = row.select(*[F.unix_micros(c).alias(c) if c in times else F.col(c) for c in AUDIT_COLUMNS]).first()
+    out = {c: F.timestamp_micros(F.lit(values[c])) if c in times else F.lit(values[c]) for c in AUDIT_COLUMNS}
+    out |= {"fl_nm": F.col("file_name"), "src_rec_qty": F.col("n"), "tgt_rec_qty": F.col("n")}
+    return counts.select(*[v.alias(c) for c, v in out.items()])
+
+
+def refined_reconciliation(raw: DataFrame, refined: DataFrame, audit: DataFrame, columns: Sequence[str],
+                           object_name: str = "ord_orders") -> DataFrame:
+    """Per raw batch, the rows of both tables and the copies that only one of them holds.
+
+    Copies missing from the refined table are lost if stamped at or before the
+    current mark, as no promotion will read them again, else pending. Rows are
+    due if stamped after the mark that stood when their batch was loaded.
+    """
+    runs = audit.where((F.col("obj_nm") == object_name) & (F.col("dta_lyr_nm") == REFINED_LAYER) & qualifies())
+    mark = F.lit(high_water_mark(audit, object_name, REFINED_LAYER))
+    floor = F.lit(NEVER_LOADED).cast("timestamp")
+
+    sides = [df.select(*columns, F.lit(r).alias("in_raw"), F.lit(1 - r).alias("in_refined")) for df, r in ((raw, 1), (refined, 0))]
+    copies = sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("in_raw").alias("r"), F.sum("in_refined").alias("f"))
+    more = lambda a, b: F.greatest(F.col(a) - F.col(b), F.lit(0))
+    stamps = copies.groupBy("ld_jb_nr", "ins_gmt_ts").agg(
+        F.sum("r").alias("r"), F.sum("f").alias("f"), F.sum(more("r", "f")).alias("missing"), F.sum(more("f", "r")).alias("surplus"))
+
+    # One row per batch and per promotion, in order of time; a promotion at a batch's own time comes after it.
+    batches = raw.select("ld_jb_nr").union(refined.select("ld_jb_nr")).distinct()
+    times = batches.select("ld_jb_nr", batch_time("ld_jb_nr").alias("at"), F.lit(None).cast("timestamp").alias("mark")).unionByName(
+        runs.select(F.lit(None).cast("string").alias("ld_jb_nr"), F.col("ld_ts").alias("at"), F.col("ld_ts").alias("mark")))
+    before = Window.orderBy("at", F.col("mark").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = times.withColumn("mark_before", F.coalesce(F.max("mark").over(before), floor)).where("ld_jb_nr is not null")
+
+    total = lambda value, name: F.sum(value).cast("bigint").alias(name)
+    when = lambda condition, name: F.when(condition, F.col(name)).otherwise(0)
+    return stamps.join(marks.select("ld_jb_nr", "mark_before"), "ld_jb_nr").groupBy("ld_jb_nr", "mark_before").agg(
+        total("r", "raw_rows"), total(when(F.col("ins_gmt_ts") > F.col("mark_before"), "r"), "due_rows"), total("f", "refined_rows"),
+        total(when(F.col("ins_gmt_ts") <= mark, "missing"), "lost_rows"), total(when(F.col("ins_gmt_ts") > mark, "missing"), "pending_rows"),
+        total("surplus", "surplus_rows"))
 
 
 def empty_audit(spark: SparkSession) -> DataFrame:

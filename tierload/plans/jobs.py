@@ -44,6 +44,10 @@ COLUMN_MAP = [
 ]
 CUSTOM_SQL = ("SELECT ord_id, ln_nr, upper(crncy) AS crncy, net_amt, ld_jb_nr "
               "FROM temp_view WHERE ord_typ <> 'ZFD'")
+ORDER_TOTALS_SQL = """
+SELECT ord_id, upper(crncy) AS crncy, count(*) AS line_count, sum(qty) AS total_qty, sum(qty * unit_prc) AS gross_amt
+FROM temp_view GROUP BY ord_id, upper(crncy)
+"""
 LOOKUP_STEP_1 = """
 SELECT r.net_amt, c.fiscal_year, c.fiscal_quarter, x.party_id
 FROM temp_view r
@@ -317,6 +321,47 @@ def raw_to_refined(spark, tables_dir):
     return tables.refined.read(spark).select(*loads.REFINED_COLUMNS)
 
 
+def refined_backfill(spark, tables_dir):
+    """Raw rows that the incremental promotion passed over, appended to the refined table."""
+    tables = loads.LoadTables.under(new_work_dir(spark, "refined_backfill"))
+    loads.refined_backfill(spark, tables, ORDER_CONTEXT, earlier_audit=_table(spark, tables_dir, "load_audit"),
+                           earlier_raw=_table(spark, tables_dir, "order_raw"), earlier_refined=_table(spark, tables_dir, "order_refined"))
+    return tables.refined.read(spark).select(*loads.REFINED_COLUMNS)
+
+
+def refined_vs_raw_reconciliation(spark, tables_dir):
+    """Per raw batch, order lines due for promotion, promoted, lost and pending."""
+    return au.refined_reconciliation(_table(spark, tables_dir, "order_raw"), _table(spark, tables_dir, "order_refined"),
+                                     _table(spark, tables_dir, "load_audit"), loads.REFINED_COLUMNS)
+
+
+def refined_to_enriched(spark, tables_dir):
+    """The latest version of every refined line with party, fiscal period and USD amount, written as the enriched table."""
+    lines = dd.keep_first(_table(spark, tables_dir, "order_refined"), ["ord_id", "ln_nr"], ["ins_gmt_ts", "ld_jb_nr"], latest=True)
+    lines = en.legacy_id_map(lines, _table(spark, tables_dir, "party_xref"))
+    lines = en.calendar_enrich(lines, _table(spark, tables_dir, "fiscal_calendar"))
+    lines = en.currency_convert(lines, _table(spark, tables_dir, "exchange_rates"), ["AVG"])
+    table = VersionedTable(new_work_dir(spark, "order_enriched"), lines.schema)
+    table.write_version(spark, lines)
+    return table.read(spark)
+
+
+def custom_sql_load(spark, tables_dir):
+    """The history-to-raw load storing what a user's SQL makes of the valid rows, in a table of its own columns."""
+    history, audit = _table(spark, tables_dir, "msg_history", heavy=True), _table(spark, tables_dir, "load_audit")
+    root = new_work_dir(spark, "custom_sql_load")
+    loads.history_to_raw(spark, loads.LoadTables.under(root), ORDER_CONTEXT, history=history, earlier_audit=audit,
+                         custom_sql=ORDER_TOTALS_SQL, sql_table=f"{root}/order_totals")
+    _, result, _ = loads.transform_history(history, ORDER_CONTEXT, ORDER_TOTALS_SQL)
+    return loads.sql_result_table(f"{root}/order_totals", result.schema).read(spark)
+
+
+def multi_object_load(spark, tables_dir):
+    """Orders, shipments and returns loaded from their topics through all layers; the audit rows of the run."""
+    audit = loads.load_objects(spark, _table(spark, tables_dir, "topic_messages", heavy=True), new_work_dir(spark, "objects"), ORDER_CONTEXT)
+    return audit.read(spark).select("obj_nm", "dta_lyr_nm", "jb_stts_cd", "src_rec_qty", "tgt_rec_qty", "err_rec_qty")
+
+
 def batch_replay_history(spark, tables_dir):
     """Which history batches the incremental rule processes or skips, in arrival order."""
     return replay_batches(_table(spark, tables_dir, "msg_history", heavy=True), ORDER_CONTEXT)

@@ -13,8 +13,8 @@ failing hop appends a `failed` audit row and re-raises, which stops the run.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -28,23 +28,14 @@ from tierload.operators.dedup import dedup_payload
 from tierload.operators.documents import flatten_documents, to_staging, PREVIEW_CHARS
 from tierload.functions.batch import utc_from_micros
 from tierload.functions.json import is_json_object
-from tierload.operators.quality import ERROR_CODE, ORDER_RULES, cast_staging_types, validate
+from tierload.operators.quality import ERROR_CODE, cast_staging_types, validate
+from tierload.plans.objects import ORDERS, RETURNS, SHIPMENTS, LoadObject
 from tierload.sources.files import read_text_lines
-from tierload.session import spread
+from tierload.session import ensure_checkpoint_dir, spread
 from tierload.sources.tables import LayerTable
 
-BUSINESS_COLUMNS = [
-    "ord_id", "ln_nr", "ord_typ", "ord_sts", "crt_dt", "crncy", "net_amt", "sku", "qty", "unit_prc",
-    "ship_flg", "sold_to_id", "ptnr_id", "src_sys",
-]
+BUSINESS_COLUMNS = ORDERS.columns
 _S, _TS = T.StringType(), T.TimestampType()
-TYPED_BUSINESS = T.StructType([
-    T.StructField("ord_id", _S), T.StructField("ln_nr", T.IntegerType()), T.StructField("ord_typ", _S),
-    T.StructField("ord_sts", _S), T.StructField("crt_dt", T.DateType()), T.StructField("crncy", _S),
-    T.StructField("net_amt", T.DecimalType(18, 2)), T.StructField("sku", _S), T.StructField("qty", T.IntegerType()),
-    T.StructField("unit_prc", T.DoubleType()), T.StructField("ship_flg", T.BooleanType()),
-    T.StructField("sold_to_id", _S), T.StructField("ptnr_id", _S), T.StructField("src_sys", _S),
-])
 LINEAGE = T.StructType([
     T.StructField("intgtn_fbrc_msg_id", _S), T.StructField("src_sys_upd_ts", _TS), T.StructField("src_sys_ky", _S),
     T.StructField("lgcl_dlt_ind", _S), T.StructField("ins_gmt_ts", _TS), T.StructField("upd_gmt_ts", _TS),
@@ -55,18 +46,26 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("payload", _S), T.StructField("intgtn_fbrc_msg_id", T.LongType()),
     T.StructField("ins_gmt_ts", _TS), T.StructField("ld_jb_nr", _S),
 ])
-RAW_SCHEMA = T.StructType(TYPED_BUSINESS.fields + LINEAGE.fields)
-ERROR_SCHEMA = T.StructType(
-    [T.StructField(c, _S) for c in BUSINESS_COLUMNS]
-    + [T.StructField("intgtn_fbrc_msg_id", _S), T.StructField("ins_gmt_ts", _TS), T.StructField("ld_jb_nr", _S),
-       T.StructField("err_msg", _S), T.StructField("err_cd", _S), T.StructField("payload", _S)]
-)
-ERROR_COLUMNS = [f.name for f in ERROR_SCHEMA.fields if f.name != "payload"]
-REFINED_SCHEMA = T.StructType(
-    TYPED_BUSINESS.fields + [T.StructField("ins_gmt_ts", _TS), T.StructField("ld_jb_nr", _S),
-                             T.StructField("ref_btch_id", _S)]
-)
-REFINED_COLUMNS = [f.name for f in REFINED_SCHEMA.fields if f.name != "ref_btch_id"]
+
+
+def raw_schema(obj: LoadObject) -> T.StructType:
+    return T.StructType(obj.schema.fields + LINEAGE.fields)
+
+
+def error_schema(obj: LoadObject) -> T.StructType:
+    texts = lambda names: [T.StructField(c, _S) for c in names]
+    return T.StructType(texts([*obj.columns, "intgtn_fbrc_msg_id"]) + [T.StructField("ins_gmt_ts", _TS)]
+                        + texts(["ld_jb_nr", "err_msg", "err_cd", "payload"]))
+
+
+def refined_schema(obj: LoadObject) -> T.StructType:
+    return T.StructType(obj.schema.fields + [T.StructField("ins_gmt_ts", _TS), T.StructField("ld_jb_nr", _S),
+                                             T.StructField("ref_btch_id", _S)])
+
+
+RAW_SCHEMA = raw_schema(ORDERS)
+ERROR_COLUMNS = error_schema(ORDERS).fieldNames()[:-1]
+REFINED_COLUMNS = refined_schema(ORDERS).fieldNames()[:-1]
 AUDIT_PARTITIONS = ("obj_nm", "dta_lyr_nm", "btch_id", "jb_stts_cd")
 QUARANTINE_MESSAGE = "payload is not a valid JSON document"
 NOT_AVAILABLE = "N/A"
@@ -81,16 +80,18 @@ class LoadTables:
     error: LayerTable
     refined: LayerTable
     audit: LayerTable
+    obj: LoadObject = ORDERS
 
     @staticmethod
-    def under(root: str) -> "LoadTables":
+    def under(root: str, obj: LoadObject = ORDERS) -> "LoadTables":
         root = root.rstrip("/")
         return LoadTables(
             history=LayerTable(f"{root}/history", HISTORY_SCHEMA, day_from="ins_gmt_ts"),
-            raw=LayerTable(f"{root}/raw", RAW_SCHEMA, day_from="ins_gmt_ts"),
-            error=LayerTable(f"{root}/error", ERROR_SCHEMA, day_from="ins_gmt_ts"),
-            refined=LayerTable(f"{root}/refined", REFINED_SCHEMA, ("ref_btch_id",)),
+            raw=LayerTable(f"{root}/raw", raw_schema(obj), day_from="ins_gmt_ts"),
+            error=LayerTable(f"{root}/error", error_schema(obj), day_from="ins_gmt_ts"),
+            refined=LayerTable(f"{root}/refined", refined_schema(obj), ("ref_btch_id",)),
             audit=LayerTable(f"{root}/audit", au.AUDIT_SCHEMA, AUDIT_PARTITIONS),
+            obj=obj,
         )
 
 
@@ -102,7 +103,7 @@ class HopOutcome:
     tgt: int = 0
     err: int = 0
     load_time: datetime | None = None
-    extra: dict = field(default_factory=dict)
+    files: DataFrame | None = None  # (file_name, n) where each landed file has an audit row of its own
 
 
 def next_part(spark: SparkSession, tables: LoadTables, ctx: RunContext, layer: str) -> int:
@@ -132,6 +133,7 @@ def audited(spark: SparkSession, tables: LoadTables, ctx: RunContext, layer: str
     if outcome.ran:
         row = au.audit_row(spark, ctx, layer, au.SUCCESS, started, utc_now(), outcome.load_time,
                            outcome.src, outcome.tgt, outcome.err, file_name)
+        row = row if outcome.files is None else au.per_file(row, outcome.files)
         tables.audit.write_batches(row, part=part)
     return outcome
 
@@ -139,12 +141,12 @@ def audited(spark: SparkSession, tables: LoadTables, ctx: RunContext, layer: str
 # ---------------------------------------------------------------- fl_hist
 
 
-def land_lines(lines: DataFrame, ctx: RunContext, value: str = "value") -> DataFrame:
+def land_lines(lines: DataFrame, ctx: RunContext, value: str = "value", message_id: str | None = None) -> DataFrame:
     """History rows for landed lines, stamped with the run's values; nothing is
-    parsed or filtered."""
+    parsed or filtered. Lines of files have no message id of their own."""
     return lines.select(
         F.col(value).alias("payload"),
-        F.lit(FILE_MESSAGE_ID).cast("bigint").alias("intgtn_fbrc_msg_id"),
+        (F.col(message_id) if message_id else F.lit(FILE_MESSAGE_ID)).cast("bigint").alias("intgtn_fbrc_msg_id"),
         F.lit(ctx.run_time).cast("timestamp").alias("ins_gmt_ts"),
         F.lit(ctx.batch_id).alias("ld_jb_nr"),
     )
@@ -157,19 +159,64 @@ def file_to_history(spark: SparkSession, landing_folder: str, tables: LoadTables
     ctx = resumed(spark, tables.history, ctx)
 
     def body() -> HopOutcome:
-        obs = Observation("fl_hist")
-        rows = land_lines(read_text_lines(spark, landing_folder), ctx).observe(obs, F.count(F.lit(1)).alias("n"))
-        tables.history.write_batches(rows)
-        n = int(obs.get.get("n", 0) or 0)
+        n = _written(land_lines(read_text_lines(spark, landing_folder), ctx), tables.history)
         return HopOutcome(au.FILE_LAYER, True, n, n, 0, ctx.run_time)
 
     return audited(spark, tables, ctx, au.FILE_LAYER, body, file_name=landing_folder.rstrip("/").split("/")[-1])
 
 
+def _written(rows: DataFrame, table: LayerTable, part: int = 0) -> int:
+    """Write rows of a batch and return how many there were, counted on the write."""
+    obs = Observation()
+    table.write_batches(rows.observe(obs, F.count(F.lit(1)).alias("n")), part=part)
+    return int(obs.get.get("n", 0) or 0)
+
+
+def messages_to_history(spark: SparkSession, messages: DataFrame, tables: LoadTables, ctx: RunContext) -> HopOutcome:
+    """Land the object's messages that have a value into history, with the offset as message id, and audit `fl_hist`.
+
+    Landing a batch again replaces it. Without such messages there is no write and no audit row.
+    """
+    ctx = resumed(spark, tables.history, ctx)
+    own = messages.where((F.col("topic") == tables.obj.topic) & F.col("value").isNotNull())
+
+    def body() -> HopOutcome:
+        if own.isEmpty():
+            return HopOutcome(au.FILE_LAYER, False)
+        rows = land_lines(own.select(F.col("value").cast("string").alias("value"), "offset"), ctx, message_id="offset")
+        n = _written(rows, tables.history)
+        return HopOutcome(au.FILE_LAYER, True, n, n, 0, ctx.run_time)
+
+    return audited(spark, tables, ctx, au.FILE_LAYER, body)
+
+
+def new_files_to_history(spark: SparkSession, landing_folder: str, tables: LoadTables, ctx: RunContext,
+                         earlier_audit: DataFrame | None = None) -> HopOutcome:
+    """Land the files that no successful load has taken, and audit each one under its name.
+
+    A failed run is retried under its batch id: it takes the files again and
+    replaces what the failed attempt left. With no new file nothing is written.
+    """
+    part = next_part(spark, tables, ctx, au.FILE_LAYER)
+    ctx = resumed(spark, tables.history, ctx, part)
+    ensure_checkpoint_dir(spark)
+
+    def body() -> HopOutcome:
+        taken = au.loaded_files(audit_log(spark, tables, earlier_audit))
+        lines = read_text_lines(spark, landing_folder).join(taken, "file_name", "left_anti")
+        files = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+        if files.isEmpty():
+            return HopOutcome(au.FILE_LAYER, False)
+        n = _written(land_lines(lines, ctx), tables.history, part)
+        return HopOutcome(au.FILE_LAYER, True, n, n, 0, ctx.run_time, files)
+
+    return audited(spark, tables, ctx, au.FILE_LAYER, body, part=part)
+
+
 # ---------------------------------------------------------------- hist_rw
 
 
-def order_rows(survivors: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def order_rows(survivors: DataFrame, carry: tuple[str, ...] = (), obj: LoadObject = ORDERS) -> DataFrame:
     """Flatten, map and validate surviving payloads into one tagged frame.
 
     Every output row is either a valid staged line (`__kind = raw`), an
@@ -187,11 +234,11 @@ def order_rows(survivors: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
     flat = flatten_documents(prepared, keep=["intgtn_fbrc_msg_id", "__doc", "__bad", *carry], valid_only=False)
     staged = to_staging(flat.withColumn("intgtn_fbrc_msg_id", F.col("intgtn_fbrc_msg_id").cast("string")),
-                        extra=(*carry, "__doc", "__bad"))
-    checked_lines = validate(staged, ORDER_RULES)
+                        obj.mapping, [*obj.staged, "intgtn_fbrc_msg_id"], extra=(*carry, "__doc", "__bad"))
+    checked_lines = validate(staged, obj.rules)
     business = [
-        F.when(doc, F.col("ord_id")).otherwise(F.substring("__bad", 1, PREVIEW_CHARS)).alias("ord_id"),
-        *[F.when(doc, F.col(c)).otherwise(F.lit(NOT_AVAILABLE)).alias(c) for c in BUSINESS_COLUMNS[1:]],
+        F.when(doc, F.col(obj.columns[0])).otherwise(F.substring("__bad", 1, PREVIEW_CHARS)).alias(obj.columns[0]),
+        *[F.when(doc, F.col(c)).otherwise(F.lit(NOT_AVAILABLE)).alias(c) for c in obj.columns[1:]],
     ]
     return checked_lines.select(
         *carry,
@@ -204,9 +251,9 @@ def order_rows(survivors: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def raw_rows(tagged: DataFrame, ctx: RunContext) -> DataFrame:
+def raw_rows(tagged: DataFrame, ctx: RunContext, obj: LoadObject = ORDERS) -> DataFrame:
     """Typed raw lines with lineage for the valid rows of `order_rows`."""
-    typed = cast_staging_types(tagged.where(F.col("__kind") == "raw").select(*BUSINESS_COLUMNS, "intgtn_fbrc_msg_id"))
+    typed = cast_staging_types(tagged.where(F.col("__kind") == "raw").select(*obj.columns, "intgtn_fbrc_msg_id"))
     lineage = {
         "src_sys_upd_ts": F.lit(None).cast("timestamp"),
         "src_sys_ky": F.lit(ctx.source_key).cast("string"),
@@ -218,16 +265,16 @@ def raw_rows(tagged: DataFrame, ctx: RunContext) -> DataFrame:
         "fl_nm": F.lit(ctx.file_name).cast("string"),
         "ld_jb_nr": F.lit(ctx.batch_id),
     }
-    return typed.select(*BUSINESS_COLUMNS, "intgtn_fbrc_msg_id", *[v.alias(k) for k, v in lineage.items()]).select(
-        *[f.name for f in RAW_SCHEMA.fields]
+    return typed.select(*obj.columns, "intgtn_fbrc_msg_id", *[v.alias(k) for k, v in lineage.items()]).select(
+        *raw_schema(obj).fieldNames()
     )
 
 
-def error_rows(tagged: DataFrame, ctx: RunContext) -> DataFrame:
+def error_rows(tagged: DataFrame, ctx: RunContext, obj: LoadObject = ORDERS) -> DataFrame:
     """Untyped error rows (empty text as NULL) with code, message and run stamps."""
     errs = tagged.where(F.col("__kind") == "error")
     return errs.select(
-        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in BUSINESS_COLUMNS],
+        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in obj.columns],
         "intgtn_fbrc_msg_id",
         F.lit(ctx.run_time).cast("timestamp").alias("ins_gmt_ts"),
         F.lit(ctx.batch_id).alias("ld_jb_nr"),
@@ -262,14 +309,22 @@ def audit_log(spark: SparkSession, tables: LoadTables, earlier: DataFrame | None
     return own if earlier is None else au.select_audit(earlier).unionByName(own)
 
 
+def sql_result_table(path: str, schema: T.StructType) -> LayerTable:
+    """The table that holds the results of a load's own SQL: its columns only, stored by batch."""
+    return LayerTable(path, schema, ())
+
+
 def history_to_raw(spark: SparkSession, tables: LoadTables, ctx: RunContext,
                    history: DataFrame | None = None, custom_sql: str | None = None,
-                   raw_table: LayerTable | None = None, earlier_audit: DataFrame | None = None,
+                   sql_table: str | None = None, earlier_audit: DataFrame | None = None,
                    earlier_history: DataFrame | None = None) -> HopOutcome:
     """Turn history rows after the `hist_rw` mark into raw and error rows.
 
     Without an explicit `history`, the hop reads its own history table from the
     mark's day on (partition pruning), plus `earlier_history` kept elsewhere.
+    `custom_sql` sees the typed valid rows as `temp_view`, and its result is
+    what is stored and counted: in a table of the result's own columns at
+    `sql_table` (see `sql_result_table`), else in the raw table.
     With nothing new there is no write and no audit row.
     """
 
@@ -286,20 +341,20 @@ def history_to_raw(spark: SparkSession, tables: LoadTables, ctx: RunContext,
         increment = au.after_mark(source(mark), mark)
         if increment.isEmpty():
             return HopOutcome(au.RAW_LAYER, False)
-        run = resumed(spark, tables.raw, ctx, part)
+        run, obj = resumed(spark, tables.raw, ctx, part), tables.obj
         new_obs, src_obs, raw_obs, err_obs = Observation("new"), Observation("src"), Observation("raw"), Observation("err")
         # The mark moves past re-sent payloads too, so it is taken before they are dropped.
         increment = increment.observe(new_obs, F.unix_micros(F.max("ins_gmt_ts")).alias("latest"))
         survivors = dedup_payload(increment).observe(src_obs, F.count(F.lit(1)).alias("n"))
-        tagged = order_rows(survivors).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = order_rows(survivors, obj=obj).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            raw = raw_rows(tagged, run)
+            raw, target = raw_rows(tagged, run, obj), tables.raw
             if custom_sql:
                 raw.createOrReplaceTempView("temp_view")
                 raw = spark.sql(custom_sql)
-            target = raw_table or tables.raw
-            target.write_batches(raw.observe(raw_obs, F.count(F.lit(1)).alias("n")), part=part)
-            tables.error.write_batches(error_rows(tagged, run).observe(err_obs, F.count(F.lit(1)).alias("n")), part=part)
+                target = sql_result_table(sql_table, raw.schema) if sql_table else target
+            target.write_batches(raw.observe(raw_obs, F.count(F.lit(1)).alias("n")), part=part, batch=run.batch_id)
+            tables.error.write_batches(error_rows(tagged, run, obj).observe(err_obs, F.count(F.lit(1)).alias("n")), part=part)
         finally:
             tagged.unpersist()
         src = src_obs.get
@@ -327,7 +382,7 @@ def raw_to_refined(spark: SparkSession, tables: LoadTables, ctx: RunContext,
             return raw
         own = tables.raw.read(spark, since=mark)
         if earlier_raw is not None:
-            own = earlier_raw.select(*[f.name for f in RAW_SCHEMA.fields]).unionByName(own)
+            own = earlier_raw.select(*tables.raw.columns).unionByName(own)
         return own
 
     def body() -> HopOutcome:
@@ -336,7 +391,7 @@ def raw_to_refined(spark: SparkSession, tables: LoadTables, ctx: RunContext,
         if new.isEmpty():
             return HopOutcome(au.REFINED_LAYER, False)
         obs = Observation("rw_ref")
-        rows = new.select(*REFINED_COLUMNS).withColumn("ref_btch_id", F.lit(ctx.batch_id)).observe(
+        rows = new.select(*tables.refined.columns[:-1]).withColumn("ref_btch_id", F.lit(ctx.batch_id)).observe(
             obs, F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("ins_gmt_ts")).alias("latest")
         )
         tables.refined.write_batches(rows, part=part)
@@ -347,6 +402,30 @@ def raw_to_refined(spark: SparkSession, tables: LoadTables, ctx: RunContext,
     return audited(spark, tables, ctx, au.REFINED_LAYER, body, part=part)
 
 
+def refined_backfill(spark: SparkSession, tables: LoadTables, ctx: RunContext, earlier_audit: DataFrame | None = None,
+                     earlier_raw: DataFrame | None = None, earlier_refined: DataFrame | None = None) -> HopOutcome:
+    """Append the raw rows up to the `rw_ref` mark that the refined table holds less often than the raw table.
+
+    The audit row repeats the mark, so the next promotion starts where it would
+    have. Each attempt writes a part of its own, and rows that an attempt left
+    count as promoted, so a retry adds only what is still missing.
+    """
+    columns = tables.refined.columns[:-1]
+
+    def all_rows(table: LayerTable, earlier: DataFrame | None) -> DataFrame:
+        own = table.read(spark).select(*columns)
+        return own if earlier is None else earlier.select(*columns).unionByName(own)
+
+    def body() -> HopOutcome:
+        mark = au.high_water_mark(audit_log(spark, tables, earlier_audit), ctx.object_name, au.REFINED_LAYER)
+        due = all_rows(tables.raw, earlier_raw).where(F.col("ins_gmt_ts") <= F.lit(mark))
+        missing = due.exceptAll(all_rows(tables.refined, earlier_refined)).withColumn("ref_btch_id", F.lit(ctx.batch_id))
+        n = _written(missing, tables.refined, tables.refined.free_part(spark, ctx.batch_id, "ref_btch_id"))
+        return HopOutcome(au.REFINED_LAYER, n > 0, n, n, 0, mark)
+
+    return audited(spark, tables, ctx, au.REFINED_LAYER, body, part=next_part(spark, tables, ctx, au.REFINED_LAYER))
+
+
 def layered_load(spark: SparkSession, landing_folder: str, tables: LoadTables, ctx: RunContext,
                  custom_sql: str | None = None, earlier_history: DataFrame | None = None,
                  earlier_raw: DataFrame | None = None, earlier_audit: DataFrame | None = None) -> list[HopOutcome]:
@@ -363,5 +442,21 @@ def layered_load(spark: SparkSession, landing_folder: str, tables: LoadTables, c
     ]
 
 
+def load_objects(spark: SparkSession, messages: DataFrame, root: str, ctx: RunContext,
+                 objects: Sequence[LoadObject] = (ORDERS, SHIPMENTS, RETURNS)) -> LayerTable:
+    """Load each object from its topic through all layers; returns the audit table they share.
+
+    Each object has its own tables under `root`. A failing hop is audited and stops the run.
+    """
+    audit = LoadTables.under(root).audit
+    for obj in objects:
+        tables = replace(LoadTables.under(f"{root}/{obj.name}", obj), audit=audit)
+        run = ctx.with_(object_name=obj.name)
+        messages_to_history(spark, messages, tables, run)
+        history_to_raw(spark, tables, run)
+        raw_to_refined(spark, tables, run)
+    return audit
+
+
 def audit_rows_of_run(spark: SparkSession, tables: LoadTables, ctx: RunContext) -> DataFrame:
     return tables.audit.read(spark).where(F.col("btch_id") == ctx.batch_id)

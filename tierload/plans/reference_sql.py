@@ -499,6 +499,58 @@ FROM order_raw CROSS JOIN m
 WHERE ins_gmt_ts > m.mark
 """
 
+_REFINED_MARKS = """
+  SELECT TIMESTAMPTZ '1900-01-01 00:00:00+00' AS mark
+  UNION ALL
+  SELECT ld_ts FROM load_audit
+  WHERE obj_nm = 'ord_orders' AND dta_lyr_nm = 'rw_ref' AND lower(jb_stts_cd) = 'success' AND tgt_rec_qty > 0
+    AND CAST(ld_ts AS DATE) <> DATE '9999-12-31'
+"""
+
+REFINED_BACKFILL = f"""
+WITH marks AS ({_REFINED_MARKS})
+SELECT {_BUSINESS}, ins_gmt_ts, ld_jb_nr FROM order_raw WHERE ins_gmt_ts <= (SELECT max(mark) FROM marks)
+EXCEPT ALL
+SELECT {_BUSINESS}, ins_gmt_ts, ld_jb_nr FROM order_refined
+"""
+
+REFINED_RECONCILIATION = f"""
+WITH marks AS ({_REFINED_MARKS}),
+raw_rows AS (SELECT {_BUSINESS}, ins_gmt_ts, ld_jb_nr FROM order_raw),
+missing AS (SELECT * FROM raw_rows EXCEPT ALL SELECT * FROM order_refined),
+surplus AS (SELECT * FROM order_refined EXCEPT ALL SELECT * FROM raw_rows),
+batches AS (
+  SELECT ld_jb_nr, coalesce((SELECT max(mark) FROM marks
+                             WHERE mark < try_strptime(regexp_extract(ld_jb_nr, '_([0-9]{{14}})$', 1), '%Y%m%d%H%M%S')::TIMESTAMPTZ),
+                            TIMESTAMPTZ '1900-01-01 00:00:00+00') AS mark_before
+  FROM (SELECT ld_jb_nr FROM order_raw UNION SELECT ld_jb_nr FROM order_refined))
+SELECT ld_jb_nr, mark_before,
+  (SELECT count(*) FROM raw_rows r WHERE r.ld_jb_nr = b.ld_jb_nr),
+  (SELECT count(*) FROM raw_rows r WHERE r.ld_jb_nr = b.ld_jb_nr AND r.ins_gmt_ts > b.mark_before),
+  (SELECT count(*) FROM order_refined r WHERE r.ld_jb_nr = b.ld_jb_nr),
+  (SELECT count(*) FROM missing r WHERE r.ld_jb_nr = b.ld_jb_nr AND r.ins_gmt_ts <= (SELECT max(mark) FROM marks)),
+  (SELECT count(*) FROM missing r WHERE r.ld_jb_nr = b.ld_jb_nr AND r.ins_gmt_ts > (SELECT max(mark) FROM marks)),
+  (SELECT count(*) FROM surplus r WHERE r.ld_jb_nr = b.ld_jb_nr)
+FROM batches b
+"""
+
+# The latest version of each refined line; NULL sorts lowest.
+ENRICHED_LINES = f"""
+WITH latest AS (
+  SELECT {_BUSINESS}, ins_gmt_ts, ld_jb_nr FROM order_refined
+  QUALIFY row_number() OVER (PARTITION BY ord_id, ln_nr ORDER BY ins_gmt_ts DESC, ld_jb_nr DESC, ord_typ DESC, ord_sts DESC,
+    crt_dt DESC NULLS LAST, crncy DESC NULLS LAST, net_amt DESC NULLS LAST, sku DESC, qty DESC, unit_prc DESC NULLS LAST,
+    ship_flg DESC NULLS LAST, sold_to_id DESC, ptnr_id DESC NULLS LAST, src_sys DESC) = 1)
+SELECT l.*, x.party_id, c.fiscal_year, c.fiscal_quarter, c.fiscal_month, e.rate IS NOT NULL, e.rate,
+  CAST(round(l.net_amt * e.rate, 2) AS DECIMAL(20,2))
+FROM latest l
+LEFT JOIN (SELECT DISTINCT source_system, trim(legacy_id, ' ') AS legacy_id, party_id FROM party_xref) x
+  ON x.source_system = l.src_sys AND x.legacy_id = trim(l.sold_to_id, ' ')
+LEFT JOIN fiscal_calendar c ON c.day = l.crt_dt
+LEFT JOIN (SELECT DISTINCT currency, period, rate FROM exchange_rates WHERE rate_type = 'AVG') e
+  ON e.currency = upper(trim(l.crncy, ' ')) AND e.period = date_trunc('month', l.crt_dt)
+"""
+
 LINES_PER_FILE = """
 SELECT file_name, count(*) AS lines_landed FROM landing_lines GROUP BY file_name
 """

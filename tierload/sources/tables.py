@@ -65,6 +65,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 DAY_COLUMN = "ld_dt"
 PART_COLUMN = "ld_part"
+BATCH_COLUMN = "ld_batch"
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,8 @@ class LayerTable:
 
     With `day_from`, rows are also partitioned by the UTC day of that timestamp
     column (`ld_dt`, first level), so an incremental read "since a mark" lists
-    and opens only the days at or after the mark.
+    and opens only the days at or after the mark. A table whose own columns do
+    not tell the batch has no `partition_by`; the writer names the batch then.
     """
 
     path: str
@@ -87,11 +89,12 @@ class LayerTable:
 
     @property
     def layout(self) -> tuple[str, ...]:
-        return ((DAY_COLUMN,) if self.day_from else ()) + tuple(self.partition_by) + (PART_COLUMN,)
+        return ((DAY_COLUMN,) if self.day_from else ()) + (tuple(self.partition_by) or (BATCH_COLUMN,)) + (PART_COLUMN,)
 
     def _stored_schema(self) -> T.StructType:
         day = [T.StructField(DAY_COLUMN, T.DateType())] if self.day_from else []
-        return T.StructType(self.schema.fields + day + [T.StructField(PART_COLUMN, T.IntegerType())])
+        batch = [] if self.partition_by else [T.StructField(BATCH_COLUMN, T.StringType())]
+        return T.StructType(self.schema.fields + day + batch + [T.StructField(PART_COLUMN, T.IntegerType())])
 
     def read(self, spark: SparkSession, since=None) -> DataFrame:
         """The table's rows; with `since` (a UTC datetime) only the day
@@ -112,19 +115,29 @@ class LayerTable:
                     .where((F.col(batch_column) == batch) & (F.col(PART_COLUMN) == part))
         return utc_from_micros(rows.agg(F.unix_micros(F.min(stamp))).first()[0])
 
-    def _stored(self, df: DataFrame, part: int = 0) -> DataFrame:
+    def free_part(self, spark: SparkSession, batch: str, batch_column: str = "ld_jb_nr") -> int:
+        """The number after the last part that a batch has written, whether or not its run succeeded."""
+        if not path_exists(spark, self.path):
+            return 0
+        rows = spark.read.schema(self._stored_schema()).parquet(self.path).where(F.col(batch_column) == batch)
+        last = rows.agg(F.max(PART_COLUMN)).first()[0]
+        return 0 if last is None else last + 1
+
+    def _stored(self, df: DataFrame, part: int = 0, batch: str | None = None) -> DataFrame:
         out = conform(df, self.schema).withColumn(PART_COLUMN, F.lit(part))
+        if not self.partition_by:
+            out = out.withColumn(BATCH_COLUMN, F.lit(batch).cast("string"))
         if self.day_from:
             out = out.withColumn(DAY_COLUMN, F.to_date(F.col(self.day_from)))
         return out
 
-    def write_batches(self, df: DataFrame, rebalance: bool = False, part: int = 0) -> None:
+    def write_batches(self, df: DataFrame, rebalance: bool = False, part: int = 0, batch: str | None = None) -> None:
         """Replace the partitions present in `df`, in this part of their batch; others are untouched.
 
         A load writes one batch, so each task writes one file and no shuffle is
         needed; `rebalance` spreads a write that spans many partition values.
         """
-        out = self._stored(df, part)
+        out = self._stored(df, part, batch)
         if rebalance:
             out = out.hint("rebalance", *self.layout)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
