@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from tierload.llm.line_dedup import dedup_lines, segment_buckets, within_edits
+from tierload.llm.line_dedup import dedup_lines, line_buckets, same_line, segment_buckets, within_edits
 from tierload.llm.near_duplicates import near_duplicates, probability_jaccard, registers, similarity, without_near_duplicates
 
 DOC = "doc_id long, text string, copy string, row string"
@@ -80,6 +80,37 @@ def test_repeated_lines_equal_brute_force(spark):
     assert sum(r["lines_removed"] for r in got) == len(lost) > 50
 
 
+def test_long_lines_with_changed_words_share_a_bucket():
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdeé", k=rng.randrange(1, 9))) for _ in range(300)] + ["字", "語"]
+    joined = 0
+    for _ in range(600):
+        a = rng.choices(words, k=rng.randrange(32, 140))
+        b = list(a)
+        for _ in range(rng.randrange(8)):
+            i = rng.randrange(len(b) + 1)
+            b[i:i + rng.randrange(2)] = rng.choice([[], [rng.choice(words)]])
+        a, b = " ".join(a), edited(" ".join(b), rng.choice([0, 0, 2]), rng, "ab 字").strip(" ")
+        if same_line(a, b, 2):
+            joined += 1
+            buckets, sketch = line_buckets(["another line", a, b], 2)
+            assert set(buckets[1]) & set(buckets[2])
+            apart = np.bitwise_count((sketch[1] ^ sketch[2]).view(np.uint64)).astype(int)
+            assert apart[0] <= 4 and apart[1] + apart[2] <= 8 or apart[3] + apart[4] <= 2 * min(sketch[1][5], sketch[2][5])
+    assert joined > 200
+
+
+def test_long_line_with_a_word_replaced_is_a_repeat(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(500)]
+    line, other = rng.choices(words, k=60), rng.choices(words, k=60)
+    changed = [*line[:30], "replacement", *line[31:]]
+    half = [*line[:30], *other[30:]]
+    docs = [(i, " ".join(x)) for i, x in enumerate([line, changed, other, half])]
+    got = dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["lines_removed"] for r in got} == {0: 0, 1: 1, 2: 0, 3: 0}
+
+
 def test_lines_of_odd_rows(spark):
     line = "this line is long enough to be compared"
     rows = [(1, None, "a", None), (2, "", None, "b"), (3, line, "c", "d"), (4, line + "\nnew", "e", "f"), (4, line + "\nnew", "e", "f"),
