@@ -80,6 +80,9 @@ def test_nearest_of_few_and_none(spark):
     ("<body><nav><a>Home</a></nav><article><h1>T &amp; U</h1><p>One,\n two<br>three<p><b>four</b></article><footer>x</footer>", "T & U\n\nOne, two three\n\nfour"),
     ("<div class='side-menu'><p>a, b, c, d, e, f, g</p></div><div><p>Text, long.</p><div class=comments><p>nice!</p></div></div>", "Text, long."),
     ("<main><header><h1>Head</h1></header><p>Body<script>if (a</p>) b</script> goes on</p><!-- <p>no</p> --><aside>ad</aside></main>", "Head\n\nBody goes on"),
+    ("<html><head><title>T</title><meta charset=utf-8><body><p>Text, long.", "Text, long."),
+    ("<head><style>p {}</style><noscript><img></noscript><template><p>no</p></template><p>Text, long.</p></head>", "Text, long."),
+    ("<head><title>T</title>\n Text, <b>long</b>.", "Text, long."),
     ("just text", "just text"), ("<div hidden>x</div>", ""), ("", ""), (None, ""), ("<p title='a > b'>1 < 2</p>", "1 < 2"),
 ])
 def test_main_text(html, want):

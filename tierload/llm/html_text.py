@@ -30,6 +30,8 @@ BLOCK = {"address", "article", "aside", "blockquote", "body", "caption", "center
          "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hr", "html",
          "legend", "li", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "tbody", "td", "tfoot",
          "th", "thead", "tr", "ul"}
+# All that can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # A new element of these ends an open one of the same group, up to the element that bounds the group.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -68,6 +70,8 @@ class _Page:
         self._flush()
 
     def _add(self, text: str) -> None:
+        if self.tag[self._open[-1]] == "head" and text.strip():
+            self._close({"head"}, set())
         if text and not self.out[self._open[-1]]:
             self._text.append(text)
             if self._in_link:
@@ -89,6 +93,8 @@ class _Page:
         self._text, self._links = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
+        if self.tag[self._open[-1]] == "head" and tag not in IN_HEAD:
+            self._close({"head"}, set())
         if tag in BLOCK:
             self._flush()
             self._close({"p"}, {"button", "object", "td", "th"})
