@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import math
 import random
@@ -51,6 +52,17 @@ def test_languages_and_their_mixture(spark):
     assert language.identify_languages(df, language.learn_languages(docs.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_in_no_known_language_are_dropped(spark):
+    rng = random.Random(8)
+    words = {"xa": ["kato", "mirelo", "supata", "toki"], "xb": ["grundt", "schwelb", "plorft", "zwing"]}
+    say = lambda words, n: " ".join(rng.choices(words, k=n))
+    docs = spark.createDataFrame([(i, say(words[lang], 40), lang) for i in range(100) for lang in words], "doc_id long, text string, lang string")
+    # Made up for the test: another script, and random bytes in base64.
+    rows = [(1, say(words["xa"], 30)), (2, say(["слово", "текст", "другой", "язык"], 60)), (3, base64.b64encode(rng.randbytes(600)).decode())]
+    kept = language.in_known_language(spark.createDataFrame(rows, "doc_id long, text string"), language.learn_languages(docs))
+    assert [r["doc_id"] for r in kept.collect()] == [1]
+
+
 def test_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     x = rng.standard_normal((1500, 12)) * rng.uniform(0.5, 2, (1500, 1))

@@ -78,6 +78,16 @@ class LanguageModel:
         return [(self.names[i], float(-s)) for s, i in best]
 
 
+    def known(self, text: str | None) -> float:
+        """The share of a text's n-grams that its languages explain, beside a source that draws all n-grams alike."""
+        if not self.names or not text or not _LETTER.search(text):
+            return 0.0
+        n = np.bincount(gram_codes(text), minlength=BUCKETS)
+        codes = np.flatnonzero(n)
+        p = np.hstack([self.table[codes], np.full((len(codes), 1), 1 / BUCKETS, np.float32)])
+        return 1 - float(_estimate(p, n[codes].astype(np.float32))[0][-1])
+
+
 def _estimate(p: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, float]:
     """Mixture shares by expectation-maximisation, and the log-likelihood they reach."""
     share = np.full(p.shape[1], 1 / p.shape[1], np.float32)
@@ -151,9 +161,18 @@ def learn_from_documents(docs: DataFrame) -> LanguageModel:
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.4) -> DataFrame:
-    """The documents of which one known language holds at least the share `least`, with their own columns."""
+    """The documents of which one known language holds at least the share `least`, with their own columns.
+
+    What no known language explains, such as another script or encoded data, counts as part of the document.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.known(t) for t in texts], dtype=float)
+
     found = identify_languages(docs.select(F.struct("*").alias("doc"), column(docs, "text").alias("text")), model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("doc.*")
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") * known("text") >= least)).select("doc.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
