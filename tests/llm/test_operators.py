@@ -82,6 +82,19 @@ def test_nearest_equal_brute_force(spark):
     assert sorted(found) == list(range(0, 1500, 20)) and hits / 750 >= 0.9
 
 
+def test_a_few_very_long_vectors_hide_no_neighbours(spark):
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((3000, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[[7, 1001, 2500]] *= 100
+    got = neighbours.nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), every=20, k=10).collect()
+    found = {(r["query_id"], r["vec_id"]) for r in got}
+    score = x[::20] @ x.T
+    score[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    want = {(20 * q, int(i)) for q, row in enumerate(score) for i in np.argsort(-row)[:10]}
+    assert len(found & want) / len(want) >= 0.95
+
+
 def test_nearest_of_few_and_none(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.5, 0.5])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in neighbours.nearest(df, 20, 5).orderBy("rank").collect()] == [(0, 1, 1, 0.5), (0, 2, 2, 0.5)]

@@ -10,7 +10,8 @@ it has not looked up yet, until none is left.
 Lists and lookups are Spark joins on one-byte codes of the vectors; only the
 final pools are scored on the original vectors. An extra component gives all
 codes the same length, so the largest inner product is also the nearest code.
-Equal vectors are one node of the graph.
+The longest vectors can be near a query whatever their direction, where no list
+leads, so they are scored for every query. Equal vectors are one node of the graph.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierload.llm.common import column, stored
@@ -31,6 +32,7 @@ ROUNDS = 5              # of NN-descent
 CELLS = 4               # first cells per vector
 CELL_SIZE = 600         # vectors per cell, about
 POOL = 120              # vectors a query keeps in view
+LONGEST = 64            # longest vectors, scored for every query
 OFFERS = 4              # new neighbours one introduction may offer to a vector
 FOUND = "node bigint, ids array<bigint>, sims array<float>, fresh array<boolean>"
 
@@ -44,39 +46,41 @@ def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.size("vec") == (length["length"] if length else 0))
 
 
-def _codes(nodes: DataFrame) -> DataFrame:
-    """(node, code): vectors over the greatest length, the rest to one as a last component, in signed bytes."""
-    length = F.sqrt(F.aggregate("vec", F.lit(0.0), lambda s, x: s + x * x))
-    most, peak = nodes.agg(F.max(length), F.max(F.array_max(F.transform("vec", F.abs)))).first()
-    least = nodes.agg(F.min(length)).first()[0]
-    if not most:
-        return nodes.select("node", F.lit(None).cast("binary").alias("code"))
-    step = max(peak / most, (1 - min(1.0, (least / most) ** 2)) ** 0.5) / 127
-
-    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            x = np.stack(batch["vec"]) / most
-            rest = np.sqrt(np.clip(1 - (x ** 2).sum(1, keepdims=True), 0, None))
-            packed = np.rint(np.hstack([x, rest]) / step).astype(np.int8)
-            yield pd.DataFrame({"node": batch["node"], "code": [row.tobytes() for row in packed]}, batch.index)
+def _length() -> Column:
+    return F.sqrt(F.aggregate("vec", F.lit(0.0), lambda s, x: s + x * x))
 
-    return nodes.select("node", "vec").mapInPandas(code, "node bigint, code binary")
 
+def _codes(nodes: DataFrame) -> DataFrame:
+    """(node, code): each vector's direction in signed bytes of its own scale, then its length as a float.
 
-def _query_codes(nodes: DataFrame) -> DataFrame:
-    """(node, code) to compare with `_codes`: the direction alone, without a last component, ranks by inner product."""
+    Lengths are relative to one that few vectors exceed, so that a very long one does not flatten the others.
+    """
+    usual = nodes.agg(F.percentile_approx(_length(), 0.99, 10_000)).first()[0]
+    if not usual:
+        return nodes.select("node", F.lit(None).cast("binary").alias("code"))
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x = np.stack(batch["vec"])
-            packed = np.rint(np.hstack([x / np.abs(x).max(1, keepdims=True), np.zeros((len(x), 1))]) * 127).astype(np.int8)
-            yield pd.DataFrame({"node": batch["node"], "code": [row.tobytes() for row in packed]}, batch.index)
+            packed = np.rint(x / np.abs(x).max(1, keepdims=True) * 127).astype(np.int8)
+            length = (np.linalg.norm(x, axis=1) / usual).astype(np.float32)
+            yield pd.DataFrame({"node": batch["node"], "code": [a.tobytes() + b.tobytes() for a, b in zip(packed, length)]}, batch.index)
 
     return nodes.select("node", "vec").mapInPandas(code, "node bigint, code binary")
 
 
+def _vectors(codes) -> tuple[np.ndarray, np.ndarray]:
+    """Directions of length one, and the lengths as a column."""
+    raw = np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1)
+    x = raw[:, :-4].astype(np.float32)
+    return x / np.linalg.norm(x, axis=1, keepdims=True), np.ascontiguousarray(raw[:, -4:]).view(np.float32)
+
+
 def _matrix(codes) -> np.ndarray:
-    return np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float32)
+    """Vectors as the graph compares them: a last component gives all length one; what is longer than usual counts as usual."""
+    x, length = _vectors(codes)
+    length = np.minimum(length, 1)
+    return np.hstack([x * length, np.sqrt(1 - length ** 2)])
 
 
 def _best(ids: np.ndarray, sims: np.ndarray, most: int) -> np.ndarray:
@@ -188,7 +192,10 @@ def walk(graph: DataFrame, codes: DataFrame, starts: DataFrame, most_rounds: int
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sims = [_matrix(codes) @ np.frombuffer(code, np.int8).astype(np.float32) for codes, code in zip(batch["codes"], batch["code"])]
+            sims = []
+            for codes, code in zip(batch["codes"], batch["code"]):
+                x, length = _vectors(codes)
+                sims.append(x @ _vectors([code])[0][0] * length[:, 0])
             yield pd.DataFrame({"node": batch["query"], "ids": batch["near"], "sims": pd.Series(sims, batch.index, object)})
 
     for _ in range(most_rounds):
@@ -222,9 +229,10 @@ def nearest(vectors: DataFrame, every: int, k: int, key: str = "vec_id", vector:
     members = named.withColumn("turn", F.row_number().over(same)).where(F.col("turn") <= k + 1).drop("turn")
     codes = stored(_codes(kinds), "codes")
     asking = named.where(F.col("vec_id") % every == 0)
-    asked = _query_codes(kinds.join(asking.select("node").distinct(), "node", "left_semi"))
+    asked = codes.join(asking.select("node").distinct(), "node", "left_semi")
     starts = asked.select(F.col("node").alias("query"), "code", F.col("node").alias("start"))
-    pools = walk(neighbour_graph(codes), codes, starts)
+    longest = kinds.orderBy(F.desc(_length()), "node").limit(LONGEST).select(F.col("node").alias("id"))
+    pools = walk(neighbour_graph(codes), codes, starts).unionByName(starts.select("query").crossJoin(F.broadcast(longest))).distinct()
     product = F.aggregate(F.zip_with("q.vec", "c.vec", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     scored = pools.join(kinds.alias("q"), F.col("query") == F.col("q.node")).join(kinds.alias("c"), F.col("id") == F.col("c.node")) \
                   .select("query", "id", product.alias("score"))
