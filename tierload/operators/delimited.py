@@ -25,7 +25,7 @@ PARTNER_TARGETS = ["ptnr_id", "sku", "snapshot_dt", "on_hand_qty", "unit_cost",
 PARTNER_ALIASES = {"_ns_unit_cost_usd": "unit_cost"}
 DRIFT_COLUMNS = [*PARTNER_TARGETS, "comments"]
 SNAPSHOT_DATE_PATTERN = "yyyy-MM-dd"
-FINITE_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+FINITE_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _canonical(name: Column, aliases: Mapping[str, str]) -> Column:

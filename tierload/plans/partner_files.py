@@ -58,8 +58,8 @@ class PartnerTables:
 
 
 def checked_partner_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Aligned data lines of every file in `folder` with `is_valid` and `err_msg`."""
-    lines = read_text_lines(spark, folder).withColumnRenamed("value", "line")
+    """Aligned data lines of every file in `folder` with `is_valid` and `err_msg`; lines may end in CR LF."""
+    lines = read_text_lines(spark, folder).withColumn("value", F.regexp_replace("value", r"\r\z", "")).withColumnRenamed("value", "line")
     headers = first_line_per_file(lines, "line")
     aligned = dl.align(lines, headers, keep=("file_name",))
     return dl.partner_rules(aligned)
