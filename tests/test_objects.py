@@ -14,7 +14,8 @@ import pytest
 from compare import diff, spark_rows
 from tierload.context import RunContext
 from tierload.operators import audit as au
-from tierload.plans import jobs, loads
+from tierload.operators import documents
+from tierload.plans import jobs, loads, objects
 
 START = datetime(2024, 7, 1, 12, tzinfo=timezone.utc)
 CONTEXT = RunContext("JOB", START, source_key="K", batch="JOB_1")
@@ -70,3 +71,49 @@ def test_backfill_runs_once_and_keeps_the_mark(spark, tmp_path, tiny):
     assert au.high_water_mark(loads.audit_log(spark, tables, earlier["earlier_audit"]), "ord_orders", au.REFINED_LAYER) == first.load_time
     assert not loads.refined_backfill(spark, tables, CONTEXT, **earlier).ran
     assert first.tgt == tables.refined.count(spark)
+
+
+def invoice(number, *charges) -> str:
+    return json.dumps({"Invoice": {"id": number}, "billing": {"charges": list(charges)}})
+
+
+def charge(pos="1", code="A", unit="EUR", msg=7) -> dict:
+    return {"pos": pos, "msg": msg, "product": {"code": code}, "money": {"net": 1234.50, "unit": unit}, "issued": "29.02.2024", "posted": "20240301235959"}
+
+
+def test_an_object_with_its_own_layout_loads_through_all_layers(spark, tmp_path):
+    docs = [invoice("I1", charge(), charge("2", code=" ")), invoice("I1", charge(), charge("2", code=" ")), invoice("I2"),
+            invoice("I3", charge(msg=2**63), charge("x"), charge(), charge())]
+    messages = spark.createDataFrame([("invoices", i, d.encode()) for i, d in enumerate(docs)], "topic string, offset bigint, value binary")
+    for _ in range(2):
+        loads.load_objects(spark, messages, str(tmp_path), CONTEXT, [objects.INVOICES])
+        tables = loads.LoadTables.under(f"{tmp_path}/invoices", objects.INVOICES)
+        rows = Counter(tuple(map(str, r[:8])) for r in tables.refined.read(spark).collect())
+        good = ("1", "7", "A", "1234.50", "EUR", "2024-02-29", "2024-03-01 23:59:59")
+        assert rows == {("I1", *good): 1, ("I3", *good): 2}
+        assert Counter(r["invoice_id"] for r in tables.error.read(spark).collect()) == {"I1": 1, "I2": 1, "I3": 2}
+
+
+def test_a_layout_read_off_the_documents(spark, tmp_path):
+    docs = [invoice("I1", charge(), charge("2")), '{"INVOICE":{"id":"I2","@ns:Net Sum-(EUR)":5},"tags":["a",{"b":1}]}', "{cut", '[{"no":"object"}]']
+    layout = documents.found_layout(spark.createDataFrame([(d,) for d in docs], "payload string"), "billing/charges")
+    assert sorted(layout.fields) == sorted([
+        "invoice_id", "invoice__ns_net_sum_eur", "tags", *[f"billing_charges_{c}" for c in (
+            "issued", "money_net", "money_unit", "msg", "pos", "posted", "product_code")]])
+    obj = objects.text_object("found", "any", layout)
+    messages = spark.createDataFrame([("any", i, d.encode()) for i, d in enumerate(docs)], "topic string, offset bigint, value binary")
+    loads.load_objects(spark, messages, str(tmp_path), CONTEXT, [obj])
+    rows = loads.LoadTables.under(f"{tmp_path}/found", obj).refined.read(spark).collect()
+    assert sorted((r["invoice_id"], r["billing_charges_pos"] or "", r["billing_charges_money_net"] or "", r["tags"] or "") for r in rows) == [
+        ("I1", "1", "1234.5", ""), ("I1", "2", "1234.5", ""), ("I2", "", "", '["a",{"b":"1"}]')]
+    assert documents.found_layout(spark.createDataFrame([("x",)], "payload string")).fields == {}
+
+
+@pytest.mark.parametrize("own_sql", [False, True])
+def test_a_batch_of_rejects_run_again_on_a_later_day_leaves_each_row_once(spark, tmp_path, own_sql):
+    tables = loads.LoadTables.under(str(tmp_path))
+    bad = spark.createDataFrame([("{cut", 1, START, "B"), ("{also cut", 2, START, "B")], loads.HISTORY_SCHEMA)
+    sql = {"custom_sql": "select ord_id from temp_view", "sql_table": f"{tmp_path}/own"} if own_sql else {}
+    for day in range(3):
+        loads.history_to_raw(spark, tables, CONTEXT.with_(run_time=START + timedelta(days=day)), bad, **sql)
+        assert sorted(r["payload"] for r in tables.error.read(spark).collect()) == ["{also cut", "{cut"]

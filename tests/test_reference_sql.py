@@ -21,6 +21,7 @@ PAIRS = {
     "dedup_keys": (jobs.dedup_keys, ref.DEDUP_KEYS),
     "order_current_state": (jobs.order_current_state, ref.ORDER_CURRENT_STATE),
     "foreign_key_check": (jobs.foreign_key_check, ref.ORPHAN_PARTNER_IDS),
+    "refined_key_integrity": (jobs.refined_key_integrity, ref.MISSING_REFINED_KEYS),
     "partner_changes_not_in_master": (jobs.partner_changes_not_in_master, ref.PARTNER_CHANGES_NOT_CURRENT),
     "partner_current_snapshot": (jobs.partner_current_snapshot, ref.PARTNER_CURRENT_SNAPSHOT),
     "partner_as_of": (jobs.partner_as_of, ref.PARTNER_AS_OF),

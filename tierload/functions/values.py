@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierload.functions.text import col_
 
@@ -61,8 +62,18 @@ def parse_date(c: Column | str, pattern: str) -> Column:
     systems, while Spark's parser alone would accept it.
     """
     c = col_(c)
-    shape = "^" + "".join("[0-9]" if ch.isalpha() else _escape(ch) for ch in pattern) + "\\z"
-    return F.when(c.rlike(shape), F.try_to_date(c, pattern))
+    return F.when(c.rlike(_shape(pattern)), F.try_to_date(c, pattern))
+
+
+def parse_timestamp(c: Column | str, pattern: str) -> Column:
+    """A real time written exactly with `pattern` (session time zone, UTC in this library), else NULL."""
+    c = col_(c)
+    return F.when(c.rlike(_shape(pattern)), F.try_to_timestamp(c, F.lit(pattern)))
+
+
+def _shape(pattern: str) -> str:
+    """Digits where a date pattern has letters."""
+    return "^" + "".join("[0-9]" if ch.isalpha() else _escape(ch) for ch in pattern) + "\\z"
 
 
 def _escape(ch: str) -> str:
@@ -88,3 +99,17 @@ def parse_money(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
     t = money_text(c)
     exact = t.try_cast("decimal(38,18)")
     return F.when(t.rlike(DECIMAL_PATTERN), F.round(exact, scale).try_cast(f"decimal({precision},{scale})"))
+
+
+def parse_as(c: Column | str, kind: T.DataType, pattern: str | None = None) -> Column:
+    """Text as a value of type `kind`, NULL where it is none; empty text is NULL. Dates and times are written with `pattern`."""
+    if isinstance(kind, T.DateType):
+        return parse_date(c, pattern or "yyyy-MM-dd")
+    if isinstance(kind, T.TimestampType):
+        return parse_timestamp(c, pattern or "yyyy-MM-dd HH:mm:ss")
+    if isinstance(kind, T.DecimalType):
+        return parse_money(c, kind.precision, kind.scale)
+    if isinstance(kind, T.StringType):
+        return F.nullif(col_(c), F.lit(""))
+    parsers = {T.IntegerType: parse_int32, T.LongType: parse_int64, T.DoubleType: parse_double, T.BooleanType: parse_boolean}
+    return parsers[type(kind)](c)

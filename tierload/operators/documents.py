@@ -1,22 +1,24 @@
 """Whole-table operators over JSON payloads: flatten, quarantine, path inventory.
 
-Flattening is declared, not discovered per row: the caller names the objects
-and fields to read and the one array whose elements become rows. Objects
-become `<object>_<field>` columns, each element of the row array becomes a row
-that repeats its document's scalars, and a document whose array is empty or
-absent keeps one row. Everything runs as JVM-side expressions and one
+Flattening is declared, not discovered per row: a `Layout` names the path of
+each column and the one array whose elements become rows. Each element becomes
+a row that repeats its document's other values, and a document whose array is
+empty or absent keeps one row. `found_layout` reads a layout off the documents. Everything runs as JVM-side expressions and one
 `explode_outer`, so a payload never leaves the executor that scanned it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierload.functions.json import field_ci, is_json_object, json_array, json_map, marked, value_text
-from tierload.functions.text import normalize_header_name
+from tierload.functions.text import HEADER_REMOVED, HEADER_TO_UNDERSCORE, normalize_header_name
 from tierload.session import ensure_checkpoint_dir
 
 # The order document: objects with their fields, and the array of order items.
@@ -44,6 +46,71 @@ def flat_column_names(objects: Mapping[str, Sequence[str]] = ORDER_OBJECTS,
     return names + [f"{items[0]}_{f}" for f in items[1]]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Where the columns of an object stand in its documents.
+
+    `fields` gives each column its path, keys joined by `/`. `rows` is the path
+    of the array whose elements become rows; columns below it are read from
+    each element. Objects may be nested to any depth on either side.
+    """
+
+    fields: Mapping[str, str]
+    rows: str | None = None
+
+    def split(self) -> tuple[dict[str, tuple[str, ...]], dict[str, tuple[str, ...]]]:
+        """Paths of the columns outside the row array, and of those in its elements."""
+        inside = f"{self.rows}/" if self.rows else None
+        paths = {c: p for c, p in self.fields.items()}
+        return ({c: tuple(p.split("/")) for c, p in paths.items() if not (inside and p.startswith(inside))},
+                {c: tuple(p[len(inside):].split("/")) for c, p in paths.items() if inside and p.startswith(inside)})
+
+
+def named_layout(objects: Mapping[str, Sequence[str]], items: tuple[str, Sequence[str]]) -> Layout:
+    """The layout of objects with plain fields and one array, with columns `<object>_<field>`."""
+    pairs = [(o, f) for o, fields in objects.items() for f in fields] + [(items[0], f) for f in items[1]]
+    return Layout({f"{o}_{f}": f"{o}/{f}" for o, f in pairs}, items[0])
+
+
+ORDER_LAYOUT = named_layout(ORDER_OBJECTS, ORDER_ITEMS)
+
+
+def _with_objects(df: DataFrame, top: str, paths: Sequence[tuple[str, ...]]) -> tuple[DataFrame, dict[tuple[str, ...], str]]:
+    """`df` with a map column for every object on the way to `paths`, and their names; one projection per level, so each is parsed once."""
+    names = {(): top}
+    for level in range(1, max(map(len, paths), default=1)):
+        here = sorted({p[:level] for p in paths if len(p) > level})
+        names |= {p: f"{top}_{level}_{i}" for i, p in enumerate(here)}
+        df = df.select("*", *[json_map(field_ci(F.col(names[p[:-1]]), p[-1])).alias(names[p]) for p in here])
+    return df, names
+
+
+def flatten(df: DataFrame, layout: Layout, payload: str = "payload", keep: Sequence[str] = (), valid_only: bool = True,
+            position: str | None = None) -> DataFrame:
+    """One flat text row per element of the layout's row array, with the `keep` columns first.
+
+    Keys match ignoring case; values are string content, another scalar's
+    JSON text as written, or NULL. Documents that are not one valid JSON object give no
+    rows (pass `valid_only=False` when the caller has already filtered).
+    With `position`, a column of that name holds the element's index in the
+    array (NULL for a document whose array is empty or absent).
+    """
+    src = df.where(is_json_object(payload)) if valid_only else df
+    outer, inner = layout.split()
+    array = tuple(layout.rows.split("/")) if layout.rows else None
+    keep, read = list(keep), lambda names, p: field_ci(F.col(names[p[:-1]]), p[-1])
+    top = src.select(*keep, json_map(marked(payload)).alias("__top"))
+    top, names = _with_objects(top, "__top", [*outer.values(), *([array] if array else [])])
+    flat = top.select(*keep, *[value_text(read(names, p)).alias(c) for c, p in outer.items()],
+                      *([F.transform(json_array(read(names, array)), lambda e: json_map(e)).alias("__items")] if array else []))
+    if array:
+        element = F.posexplode_outer("__items").alias(position, "__item") if position else F.explode_outer("__items").alias("__item")
+        keep += [position] if position else []
+        flat, names = _with_objects(flat.select("*", element).drop("__items"), "__item", list(inner.values()))
+        flat = flat.select(*keep, *outer, *[value_text(read(names, p)).alias(c) for c, p in inner.items()])
+    return flat.select(*keep, *layout.fields)
+
+
 def flatten_documents(
     df: DataFrame,
     payload: str = "payload",
@@ -53,31 +120,37 @@ def flatten_documents(
     valid_only: bool = True,
     position: str | None = None,
 ) -> DataFrame:
-    """One flat text row per element of the `items` array of each valid document.
+    """`flatten` by a `named_layout`, by default that of order documents."""
+    return flatten(df, named_layout(objects, items), payload, keep, valid_only, position)
 
-    Keys match ignoring case; values are string content, another scalar's
-    JSON text as written, or NULL. Documents that are not one valid JSON object give no
-    rows (pass `valid_only=False` when the caller has already filtered).
-    With `position`, a column of that name holds the element's index in the
-    array (NULL for a document whose array is empty or absent).
+
+def found_layout(df: DataFrame, rows: str | None = None, payload: str = "payload") -> Layout:
+    """The layout that the valid documents of `df` share: a column for every value found in any of them.
+
+    One aggregation merges the shapes of all documents, and only the merged one
+    is fetched. Columns are named after their paths, normalized, in lower case
+    and joined by `_`; keys that differ only by case are one. Arrays other than
+    `rows`, and what lies in them, stay JSON text.
     """
-    src = df.where(is_json_object(payload)) if valid_only else df
-    array_name, item_fields = items
-    top = src.select(*keep, json_map(marked(payload)).alias("__top"))
-    parts = top.select(
-        *keep,
-        *[json_map(field_ci(F.col("__top"), o)).alias(f"__o_{o}") for o in objects],
-        F.transform(json_array(field_ci(F.col("__top"), array_name)), lambda e: json_map(e)).alias("__items"),
-    )
-    generator = (F.posexplode_outer("__items").alias(position, "__item") if position
-                 else F.explode_outer("__items").alias("__item"))
-    exploded = parts.select(*keep, *[F.col(f"__o_{o}") for o in objects], generator)
-    return exploded.select(
-        *keep,
-        *([position] if position else []),
-        *[value_text(field_ci(F.col(f"__o_{o}"), f)).alias(f"{o}_{f}") for o, fields in objects.items() for f in fields],
-        *[value_text(field_ci(F.col("__item"), f)).alias(f"{array_name}_{f}") for f in item_fields],
-    )
+    shape = F.schema_of_variant_agg(F.try_parse_json(F.when(is_json_object(payload), F.col(payload))))
+    # Names in backticks stay as they are.
+    ddl = re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda m: m[1] or "STRUCT<", df.agg(shape).first()[0])
+    fields: dict[str, str] = {}
+
+    def visit(kind: T.DataType, path: str) -> None:
+        if path and path.lower() == (rows or "").lower() and isinstance(kind, T.ArrayType):
+            kind = kind.elementType
+        if isinstance(kind, T.StructType):
+            for f in kind.fields:
+                visit(f.dataType, f"{path}/{f.name}" if path else f.name)
+        elif path:
+            name = path.translate(str.maketrans({**dict.fromkeys(HEADER_TO_UNDERSCORE + "/", "_"), **dict.fromkeys(HEADER_REMOVED, None)}))
+            fields.setdefault(name.lower(), path)
+
+    found = T.DataType.fromDDL(ddl)
+    if isinstance(found, T.StructType):
+        visit(found, "")
+    return Layout(fields, rows)
 
 
 def to_staging(flat: DataFrame, mapping: Mapping[str, str] = ORDER_PATH_TO_STAGING,

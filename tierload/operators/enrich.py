@@ -11,7 +11,9 @@ execution handles skew.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -195,6 +197,37 @@ def orphan_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key:
     return counts.join(parents, counts[child_key].eqNullSafe(parents["__pk"]), "left_anti")
 
 
+@dataclass(frozen=True)
+class KeyCheck:
+    """A foreign key: columns of the checked table and, in the same order, those of the parent table that must hold them."""
+
+    parent: str
+    columns: Sequence[str]
+    parent_columns: Sequence[str]
+
+
+def missing_keys(child: DataFrame, parents: Mapping[str, DataFrame], checks: Sequence[KeyCheck]) -> DataFrame:
+    """Every distinct key of `child` that its parent lacks: parent_table, key_1, key_2, ... as text, and the rows that carry it.
+
+    Whole keys are compared, exactly, and NULL equals NULL in every part.
+    All checks share one pass over `child` and one join: a row gives one key per
+    check, and keys are counted before they are shuffled, so a key that fills
+    much of the table is one row per task by then. No row means that all checks pass.
+    """
+    width = max(len(c.columns) for c in checks)
+    names = [f"key_{i + 1}" for i in range(width)]
+
+    def key(check: KeyCheck, columns: Sequence[str]) -> list[Column]:
+        parts = [F.col(c).cast("string") for c in columns] + [F.lit(None).cast("string")] * (width - len(columns))
+        return [F.lit(check.parent).alias("parent_table"), *[p.alias(n) for p, n in zip(parts, names)]]
+
+    keys = child.select(F.explode(F.array(*[F.struct(*key(c, c.columns)) for c in checks])).alias("k")).select("k.*")
+    used = keys.groupBy("parent_table", *names).agg(F.count(F.lit(1)).alias("line_count"))
+    held = reduce(DataFrame.unionByName, [parents[c.parent].select(*key(c, c.parent_columns)) for c in checks]).distinct()
+    same = reduce(Column.__and__, [used[n].eqNullSafe(held[n]) for n in names], used["parent_table"] == held["parent_table"])
+    return used.join(held, same, "left_anti")
+
+
 def run_sql_steps(spark, base: DataFrame, steps: Sequence[str], lookups: dict[str, DataFrame] | None = None,
                   view: str = "temp_view") -> DataFrame:
     """Run user SQL statements in order. The first sees `base` as `view`, each

@@ -61,6 +61,11 @@ SELECT fiscal_year, fiscal_quarter, party_id, count(*) AS line_count,
        CAST(sum(net_amt) AS DECIMAL(28,2)) AS net_amt_sum
 FROM temp_view GROUP BY fiscal_year, fiscal_quarter, party_id
 """
+REFINED_KEYS = [
+    en.KeyCheck("party_xref", ["src_sys", "sold_to_id"], ["source_system", "legacy_id"]),
+    en.KeyCheck("order_raw", ["ord_id", "ln_nr", "ld_jb_nr"], ["ord_id", "ln_nr", "ld_jb_nr"]),
+    en.KeyCheck("partner_versions", ["ptnr_id"], ["partner_id"]),
+]
 EXPORT_COLUMNS = [("ord_id", "ORDER_ID"), ("ln_nr", "LINE_NR"), ("crncy", "CURRENCY"), ("net_amt", "AMOUNT"),
                   ("crt_dt", "CREATED")]
 EXPORT_CONDITION = "ord_sts = 'F'"
@@ -217,6 +222,12 @@ def foreign_key_check(spark, tables_dir):
                           _table(spark, tables_dir, "partner_versions"), "partner_id")
 
 
+def refined_key_integrity(spark, tables_dir):
+    """Keys of refined order lines, single and composite, that the account, raw or partner table lacks."""
+    parents = {c.parent: _table(spark, tables_dir, c.parent) for c in REFINED_KEYS}
+    return en.missing_keys(_table(spark, tables_dir, "order_refined"), parents, REFINED_KEYS)
+
+
 def lookup_sql_chain(spark, tables_dir):
     """Two user SQL steps with lookup tables over raw lines, the second reading the first."""
     lookups = {"party_xref": _table(spark, tables_dir, "party_xref"),

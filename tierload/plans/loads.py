@@ -25,10 +25,10 @@ from pyspark.sql import types as T
 from tierload.context import FILE_MESSAGE_ID, RunContext
 from tierload.operators import audit as au
 from tierload.operators.dedup import dedup_payload
-from tierload.operators.documents import flatten_documents, to_staging, PREVIEW_CHARS
+from tierload.operators.documents import PREVIEW_CHARS, flatten, to_staging
 from tierload.functions.batch import utc_from_micros
 from tierload.functions.json import is_json_object
-from tierload.operators.quality import ERROR_CODE, cast_staging_types, validate
+from tierload.operators.quality import ERROR_CODE, validate
 from tierload.plans.objects import ORDERS, RETURNS, SHIPMENTS, LoadObject
 from tierload.sources.files import read_text_lines
 from tierload.session import ensure_checkpoint_dir, spread
@@ -110,10 +110,13 @@ def next_part(spark: SparkSession, tables: LoadTables, ctx: RunContext, layer: s
     return au.successes(tables.audit.read(spark), ctx.object_name, layer, ctx.batch_id)
 
 
-def resumed(spark: SparkSession, table: LayerTable, ctx: RunContext, part: int = 0) -> RunContext:
-    """The run's context with the load time of an earlier attempt at the same part, if one left rows."""
-    first = table.first_stamp(spark, ctx.batch_id, part)
-    return ctx if first is None else ctx.with_(run_time=first, batch=ctx.batch_id)
+def resumed(spark: SparkSession, ctx: RunContext, part: int, *tables: LayerTable) -> RunContext:
+    """The run's context with the load time of an earlier attempt at the same part, if one left rows in any of `tables`."""
+    for table in tables:
+        first = table.first_stamp(spark, ctx.batch_id, part)
+        if first is not None:
+            return ctx.with_(run_time=first, batch=ctx.batch_id)
+    return ctx
 
 
 def utc_now() -> datetime:
@@ -156,7 +159,7 @@ def file_to_history(spark: SparkSession, landing_folder: str, tables: LoadTables
     """Land every line of the landing folder into history and audit `fl_hist`.
 
     The folder is read whole, so landing a batch again replaces it, on whatever day."""
-    ctx = resumed(spark, tables.history, ctx)
+    ctx = resumed(spark, ctx, 0, tables.history)
 
     def body() -> HopOutcome:
         n = _written(land_lines(read_text_lines(spark, landing_folder), ctx), tables.history)
@@ -177,7 +180,7 @@ def messages_to_history(spark: SparkSession, messages: DataFrame, tables: LoadTa
 
     Landing a batch again replaces it. Without such messages there is no write and no audit row.
     """
-    ctx = resumed(spark, tables.history, ctx)
+    ctx = resumed(spark, ctx, 0, tables.history)
     own = messages.where((F.col("topic") == tables.obj.topic) & F.col("value").isNotNull())
 
     def body() -> HopOutcome:
@@ -198,7 +201,7 @@ def new_files_to_history(spark: SparkSession, landing_folder: str, tables: LoadT
     replaces what the failed attempt left. With no new file nothing is written.
     """
     part = next_part(spark, tables, ctx, au.FILE_LAYER)
-    ctx = resumed(spark, tables.history, ctx, part)
+    ctx = resumed(spark, ctx, part, tables.history)
     ensure_checkpoint_dir(spark)
 
     def body() -> HopOutcome:
@@ -232,7 +235,7 @@ def order_rows(survivors: DataFrame, carry: tuple[str, ...] = (), obj: LoadObjec
         F.when(~doc, F.col("payload")).alias("__bad"),
         F.when(doc, F.col("payload")).alias("payload"),
     )
-    flat = flatten_documents(prepared, keep=["intgtn_fbrc_msg_id", "__doc", "__bad", *carry], valid_only=False)
+    flat = flatten(prepared, obj.layout, keep=["intgtn_fbrc_msg_id", "__doc", "__bad", *carry], valid_only=False)
     staged = to_staging(flat.withColumn("intgtn_fbrc_msg_id", F.col("intgtn_fbrc_msg_id").cast("string")),
                         obj.mapping, [*obj.staged, "intgtn_fbrc_msg_id"], extra=(*carry, "__doc", "__bad"))
     checked_lines = validate(staged, obj.rules)
@@ -253,7 +256,7 @@ def order_rows(survivors: DataFrame, carry: tuple[str, ...] = (), obj: LoadObjec
 
 def raw_rows(tagged: DataFrame, ctx: RunContext, obj: LoadObject = ORDERS) -> DataFrame:
     """Typed raw lines with lineage for the valid rows of `order_rows`."""
-    typed = cast_staging_types(tagged.where(F.col("__kind") == "raw").select(*obj.columns, "intgtn_fbrc_msg_id"))
+    typed = tagged.where(F.col("__kind") == "raw").select(*obj.typed(), F.nullif("intgtn_fbrc_msg_id", F.lit("")).alias("intgtn_fbrc_msg_id"))
     lineage = {
         "src_sys_upd_ts": F.lit(None).cast("timestamp"),
         "src_sys_ky": F.lit(ctx.source_key).cast("string"),
@@ -341,7 +344,7 @@ def history_to_raw(spark: SparkSession, tables: LoadTables, ctx: RunContext,
         increment = au.after_mark(source(mark), mark)
         if increment.isEmpty():
             return HopOutcome(au.RAW_LAYER, False)
-        run, obj = resumed(spark, tables.raw, ctx, part), tables.obj
+        run, obj = resumed(spark, ctx, part, tables.raw, tables.error), tables.obj
         new_obs, src_obs, raw_obs, err_obs = Observation("new"), Observation("src"), Observation("raw"), Observation("err")
         # The mark moves past re-sent payloads too, so it is taken before they are dropped.
         increment = increment.observe(new_obs, F.unix_micros(F.max("ins_gmt_ts")).alias("latest"))

@@ -7,13 +7,15 @@ where each one comes from in a document, and the rules, from a `LoadObject`.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark.sql import Column
 from pyspark.sql import types as T
 
-from tierload.operators.documents import ORDER_PATH_TO_STAGING
+from tierload.functions.values import parse_as
+from tierload.operators.documents import ORDER_LAYOUT, ORDER_PATH_TO_STAGING, Layout
 from tierload.operators.quality import (
-    ORDER_DATE_PATTERN, ORDER_RULES, Rule, boolean_text, date_text, int_text, money_number_text, required,
+    ORDER_DATE_PATTERN, ORDER_RULES, Rule, boolean_text, date_text, int_text, long_text, money_number_text, required,
 )
 
 _S = T.StringType()
@@ -21,10 +23,12 @@ _S = T.StringType()
 
 @dataclass(frozen=True)
 class LoadObject:
-    """One object: its typed business columns, the flattened path behind each staging column, and its rules.
+    """One object: its typed business columns, where they stand in its documents, and its rules.
 
-    The first column names the record; a payload that is no document is
-    reported under it.
+    `layout` gives the columns that are read from a document, `mapping` renames
+    them where the object calls them otherwise. `patterns` tells how dates and
+    times are written, by column; dates without one are written yyyyMMdd. The
+    first column names the record; a payload that is no document is reported under it.
     """
 
     name: str
@@ -32,6 +36,13 @@ class LoadObject:
     schema: T.StructType
     mapping: Mapping[str, str]
     rules: Sequence[Rule]
+    layout: Layout = ORDER_LAYOUT
+    patterns: Mapping[str, str] = field(default_factory=dict)
+
+    def typed(self) -> list[Column]:
+        """The business columns from staged text; text that is no such value gives NULL."""
+        pattern = lambda f: self.patterns.get(f.name, ORDER_DATE_PATTERN if isinstance(f.dataType, T.DateType) else None)
+        return [parse_as(f.name, f.dataType, pattern(f)).alias(f.name) for f in self.schema.fields]
 
     @property
     def columns(self) -> list[str]:
@@ -69,3 +80,20 @@ RETURNS = LoadObject(
      Rule("date", "crt_dt", date_text(ORDER_DATE_PATTERN)), Rule("double", "net_amt", money_number_text),
      Rule("int", "qty", int_text)],
 )
+INVOICES = LoadObject(
+    "invoices", "invoices",
+    _schema(invoice_id=_S, pos=T.IntegerType(), msg=T.LongType(), code=_S, net=T.DecimalType(18, 2), unit=_S,
+            issued=T.DateType(), posted=T.TimestampType()),
+    {},
+    [Rule("required", "invoice_id", required), Rule("required", "code", required), Rule("required", "unit", required),
+     Rule("int", "pos", int_text), Rule("long", "msg", long_text)],
+    Layout({"invoice_id": "invoice/id", **{c: f"billing/charges/{p}" for c, p in {
+        "pos": "pos", "msg": "msg", "code": "product/code", "net": "money/net", "unit": "money/unit", "issued": "issued", "posted": "posted"}.items()}},
+           rows="billing/charges"),
+    {"issued": "dd.MM.yyyy", "posted": "yyyyMMddHHmmss"},
+)
+
+
+def text_object(name: str, topic: str, layout: Layout) -> LoadObject:
+    """An object that takes every column of a layout, such as one read off its documents, as text and without rules."""
+    return LoadObject(name, topic, _schema(**dict.fromkeys(layout.fields, _S)), {}, [], layout)

@@ -642,3 +642,21 @@ SELECT s.file_name, hc.header,
        data_lines, blank_lines, repeated_headers, short_rows, long_rows
 FROM s LEFT JOIN hc ON s.file_name = hc.file_name
 """
+
+# Refined keys that a parent table lacks; NULL equals NULL in every part of a key.
+MISSING_REFINED_KEYS = """
+WITH keys AS (
+    SELECT 'party_xref' AS parent_table, src_sys AS key_1, sold_to_id AS key_2, NULL::VARCHAR AS key_3 FROM order_refined
+    UNION ALL SELECT 'order_raw', ord_id, ln_nr::VARCHAR, ld_jb_nr FROM order_refined
+    UNION ALL SELECT 'partner_versions', ptnr_id, NULL, NULL FROM order_refined),
+held AS (
+    SELECT 'party_xref' AS parent_table, source_system AS key_1, legacy_id AS key_2, NULL::VARCHAR AS key_3 FROM party_xref
+    UNION SELECT 'order_raw', ord_id, ln_nr::VARCHAR, ld_jb_nr FROM order_raw
+    UNION SELECT 'partner_versions', partner_id, NULL, NULL FROM partner_versions)
+SELECT parent_table, key_1, key_2, key_3, count(*) AS line_count
+FROM keys k
+WHERE NOT EXISTS (
+    SELECT 1 FROM held h WHERE h.parent_table = k.parent_table AND h.key_1 IS NOT DISTINCT FROM k.key_1
+    AND h.key_2 IS NOT DISTINCT FROM k.key_2 AND h.key_3 IS NOT DISTINCT FROM k.key_3)
+GROUP BY ALL
+"""
