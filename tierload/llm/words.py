@@ -75,12 +75,12 @@ class Words:
         return [LOWER[self.raw[self.starts[i]:self.ends[i]]].tobytes().decode("utf-8", "replace") for i in range(start, end)]
 
 
-def blocks(texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that hold about BLOCK_BYTES characters each."""
+def blocks(texts: Sequence[str | None], most: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that hold about `most` characters each."""
     start = size = 0
     for i, t in enumerate(texts):
         size += len(t or "") + 1
-        if size >= BLOCK_BYTES:
+        if size >= most:
             yield start, i + 1
             start, size = i + 1, 0
     if start < len(texts):
