@@ -81,6 +81,25 @@ def approx_quantiles(df: DataFrame, value: str, group: str, quantiles: Sequence[
     return agg.select(group, "line_count", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
 
 
+def greatest_before(rows: DataFrame, keys: Sequence[str], at: str, value: str, name: str, block: int = OFFSET_BLOCK) -> DataFrame:
+    """`rows` with `name`: the greatest `value` of a row with equal `keys` and a smaller `at`; NULL if there is none.
+
+    One window pass per block of `at` gives each row the maximum before it within
+    its block and the block's own maximum; a small window over the blocks then
+    carries the maximum of all earlier blocks. So no task holds a whole key.
+    """
+    in_block = Window.partitionBy(*keys, "__blk").orderBy(at)
+    within = rows.withColumn("__blk", F.floor(F.col(at) / block)).withColumns({
+        "__prev": F.max(value).over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
+        "__bmax": F.max(value).over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    })
+    carry = within.select(*keys, "__blk", "__bmax").distinct().withColumn(
+        "__carry",
+        F.max("__bmax").over(Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)),
+    ).select(*keys, "__blk", "__carry")
+    return within.join(carry, [*keys, "__blk"], "left").withColumn(name, F.greatest("__prev", "__carry")).select(*rows.columns, name)
+
+
 def partition_report(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Per (topic, partition): volume, tombstones, offsets and gaps, time range,
     late messages and producer retries."""
@@ -104,24 +123,8 @@ def partition_report(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFram
         F.sum(F.when(F.col("__k").isNotNull() & F.col("__v").isNotNull(), F.col("__n") - 1).otherwise(0)).alias("retries"),
     ).withColumn("offset_gaps", F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages"))
 
-    # Late: timestamp below the greatest timestamp at any smaller offset. One
-    # window pass per offset block gives each row the maximum before it within
-    # its block and the block's own maximum; a small window over the blocks then
-    # carries the maximum of all earlier blocks.
-    in_block = Window.partitionBy(*tp, "__blk").orderBy("offset")
-    within = messages.select(*tp, "offset", "timestamp").withColumn(
-        "__blk", F.floor(F.col("offset") / block)
-    ).withColumns({
-        "__prev": F.max("timestamp").over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
-        "__bmax": F.max("timestamp").over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    })
-    carry = within.select(*tp, "__blk", "__bmax").distinct().withColumn(
-        "__carry",
-        F.max("__bmax").over(Window.partitionBy(*tp).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(*tp, "__blk", "__carry")
     late = (
-        within.join(carry, [*tp, "__blk"], "left")
-        .withColumn("__before", F.greatest("__prev", "__carry"))
+        greatest_before(messages.select(*tp, "offset", "timestamp"), tp, "offset", "timestamp", "__before", block)
         .groupBy(*tp).agg(F.count(F.when(F.col("timestamp") < F.col("__before"), 1)).alias("late_messages"))
     )
 

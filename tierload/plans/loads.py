@@ -30,6 +30,7 @@ from tierload.functions.batch import utc_from_micros
 from tierload.functions.json import is_json_object
 from tierload.operators.quality import ERROR_CODE, validate
 from tierload.plans.objects import ORDERS, RETURNS, SHIPMENTS, LoadObject
+from tierload.sources.catalog import CatalogTable
 from tierload.sources.files import read_text_lines
 from tierload.session import ensure_checkpoint_dir, spread
 from tierload.sources.tables import LayerTable
@@ -73,12 +74,12 @@ NOT_AVAILABLE = "N/A"
 
 @dataclass(frozen=True)
 class LoadTables:
-    """Where one object's layers live."""
+    """Where one object's layers live: in folders of their own, or in tables that the catalog holds already."""
 
-    history: LayerTable
-    raw: LayerTable
-    error: LayerTable
-    refined: LayerTable
+    history: LayerTable | CatalogTable
+    raw: LayerTable | CatalogTable
+    error: LayerTable | CatalogTable
+    refined: LayerTable | CatalogTable
     audit: LayerTable
     obj: LoadObject = ORDERS
 
@@ -320,8 +321,8 @@ def sql_result_table(path: str, schema: T.StructType) -> LayerTable:
 def history_to_raw(spark: SparkSession, tables: LoadTables, ctx: RunContext,
                    history: DataFrame | None = None, custom_sql: str | None = None,
                    sql_table: str | None = None, earlier_audit: DataFrame | None = None,
-                   earlier_history: DataFrame | None = None) -> HopOutcome:
-    """Turn history rows after the `hist_rw` mark into raw and error rows.
+                   earlier_history: DataFrame | None = None, mark: datetime | None = None) -> HopOutcome:
+    """Turn history rows after the `hist_rw` mark (or an explicit `mark`) into raw and error rows.
 
     Without an explicit `history`, the hop reads its own history table from the
     mark's day on (partition pruning), plus `earlier_history` kept elsewhere.
@@ -340,8 +341,8 @@ def history_to_raw(spark: SparkSession, tables: LoadTables, ctx: RunContext,
         return spread(own)
 
     def body() -> HopOutcome:
-        mark = au.high_water_mark(audit_log(spark, tables, earlier_audit), ctx.object_name, au.RAW_LAYER)
-        increment = au.after_mark(source(mark), mark)
+        after = mark or au.high_water_mark(audit_log(spark, tables, earlier_audit), ctx.object_name, au.RAW_LAYER)
+        increment = au.after_mark(source(after), after)
         if increment.isEmpty():
             return HopOutcome(au.RAW_LAYER, False)
         run, obj = resumed(spark, ctx, part, tables.raw, tables.error), tables.obj
@@ -373,8 +374,8 @@ def history_to_raw(spark: SparkSession, tables: LoadTables, ctx: RunContext,
 
 def raw_to_refined(spark: SparkSession, tables: LoadTables, ctx: RunContext,
                    raw: DataFrame | None = None, earlier_audit: DataFrame | None = None,
-                   earlier_raw: DataFrame | None = None) -> HopOutcome:
-    """Append raw rows stamped after the `rw_ref` mark to the refined table.
+                   earlier_raw: DataFrame | None = None, mark: datetime | None = None) -> HopOutcome:
+    """Append raw rows stamped after the `rw_ref` mark (or an explicit `mark`) to the refined table.
 
     Without an explicit `raw`, the hop reads its own raw table from the mark's
     day on, plus `earlier_raw` kept elsewhere.
@@ -389,12 +390,12 @@ def raw_to_refined(spark: SparkSession, tables: LoadTables, ctx: RunContext,
         return own
 
     def body() -> HopOutcome:
-        mark = au.high_water_mark(audit_log(spark, tables, earlier_audit), ctx.object_name, au.REFINED_LAYER)
-        new = au.after_mark(source(mark), mark)
+        after = mark or au.high_water_mark(audit_log(spark, tables, earlier_audit), ctx.object_name, au.REFINED_LAYER)
+        new = au.after_mark(source(after), after)
         if new.isEmpty():
             return HopOutcome(au.REFINED_LAYER, False)
         obs = Observation("rw_ref")
-        rows = new.select(*tables.refined.columns[:-1]).withColumn("ref_btch_id", F.lit(ctx.batch_id)).observe(
+        rows = new.select(*refined_schema(tables.obj).fieldNames()[:-1]).withColumn("ref_btch_id", F.lit(ctx.batch_id)).observe(
             obs, F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("ins_gmt_ts")).alias("latest")
         )
         tables.refined.write_batches(rows, part=part)
