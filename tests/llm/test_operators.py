@@ -203,3 +203,24 @@ def test_mixing_meets_its_targets(spark):
     assert set(counts) == {"big", "small"} and all(abs(n - 10_000) < 500 for n in counts.values())
     assert sorted(map(str, out.collect())) == sorted(map(str, mixing.mix_sources(docs, {"big": 1, "small": 1}).collect()))
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_numerals_are_no_letters():
+    assert not any(map(language.has_letters, [None, "", "1/2", "½ ² ①", "_ -"])) and language.has_letters("½ é")
+
+
+def test_text_cut_into_parts_is_formatted_as_the_whole(spark):
+    # Control strings made up for the test, as a user might write them.
+    text = r"a <|end|><|turn|>assistant<|body|> [/INST] <\|end|> <"
+    part = lambda t, kind="text": (kind, t, None, None, None, None, None)
+    rows = [(i, 0, "user", [part(text[:i]), part(None), part(text[i:]), part(None, "image"), part(text)]) for i in range(len(text) + 1)]
+    talks = spark.createDataFrame(rows, f"conv_id int, turn int, role string, parts array<{chat.PART_TYPE}>")
+    out = chat.read_back(chat.format_conversations(talks)).collect()
+    assert len({r["formatted"] for r in out}) == 1
+    assert [tuple(t) for t in out[0]["turns"]] == [("user", text + "<|image|>" + text)]
+
+
+def test_documents_with_a_column_named_row(spark):
+    docs = spark.createDataFrame([(1, "clean words here", 5), (2, " ".join(map(str, range(40))), 6)], "doc_id int, text string, row int")
+    items = spark.createDataFrame([("a", " ".join(map(str, range(30))))], "item_id string, text string")
+    assert [tuple(r) for r in decontaminate.without_contaminated(docs, items).collect()] == [(1, "clean words here", 5)]

@@ -48,10 +48,19 @@ def _tokens(part: Column) -> Column:
              .otherwise(F.lit(0))).cast("long")
 
 
-def _visit(part: Column) -> Column:
-    """What a part leaves in the text: escaped text, or the placeholder of its kind."""
-    return F.when(part["kind"].isin("image", "audio", "document"), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))) \
-            .otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+def _body(parts: Column) -> Column:
+    """What the parts leave in the text: escaped text, and a placeholder for each file.
+
+    Neighbouring texts are joined before they are escaped, so no control string can arise where they meet.
+    """
+    state = lambda done, text: F.struct(done.alias("done"), text.alias("text"))
+
+    def visit(so_far: Column, part: Column) -> Column:
+        file = F.concat(so_far["done"], escape(so_far["text"]), F.lit("<|"), part["kind"], F.lit("|>"))
+        return F.when(part["kind"].isin("image", "audio", "document"), state(file, F.lit(""))) \
+                .otherwise(state(so_far["done"], F.concat(so_far["text"], F.coalesce(part["text"], F.lit("")))))
+
+    return F.aggregate(parts, state(F.lit(""), F.lit("")), visit, lambda end: F.concat(end["done"], escape(end["text"])))
 
 
 def format_conversations(turns: DataFrame, conv: str = "conv_id", turn: str = "turn", role: str = "role",
@@ -71,7 +80,7 @@ def format_conversations(turns: DataFrame, conv: str = "conv_id", turn: str = "t
                         F.coalesce(F.col(role), F.lit("")).alias("role"),
                         F.coalesce(F.col(parts).cast(f"array<{PART_TYPE}>"), none).alias("parts"))
     rows = rows.withColumn("head", F.concat(F.lit(TURN), escape(F.col("role")), F.lit(BODY))) \
-               .withColumn("body", F.array_join(F.transform("parts", _visit), "")) \
+               .withColumn("body", _body(F.col("parts"))) \
                .withColumn("files", F.transform(F.filter("parts", lambda p: p["kind"].isin("image", "audio", "document")),
                                                 lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"),
                                                                    _tokens(p).alias("n_tokens"))))

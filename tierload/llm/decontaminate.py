@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierload.llm.common import column, row_key, sized, stored
+from tierload.llm.common import column, free_name, row_key, sized, stored
 from tierload.llm.words import Words, blocks
 from tierload.sources.tables import read_parquet_table
 
@@ -151,8 +151,9 @@ def is_contaminated() -> Column:
 
 def without_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    bad = stored(contamination(docs, items, key, text).where(is_contaminated()).select("row").distinct(), "contaminated")
-    return docs.join(sized(bad, 16), row_key(docs, key, text) == F.col("row"), "left_anti")
+    row = free_name(docs, "row")
+    bad = stored(contamination(docs, items, key, text).where(is_contaminated()).select(F.col("row").alias(row)).distinct(), "contaminated")
+    return docs.join(sized(bad, 16), row_key(docs, key, text) == F.col(row), "left_anti")
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,14 +25,17 @@ from tierload.sources.tables import read_parquet_table
 BUCKETS = 1 << 16       # n-gram hash buckets
 PER_LANGUAGE = 3000     # labelled documents per language to learn from, on average
 STEPS = 12              # of expectation-maximisation
-LEAST_SHARE = 0.03      # languages below this share are not tried
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # also finds numerals such as a half, see `has_letters`
 _bytes = np.arange(256)
 _PLAIN = np.where((_bytes >= 128) | ((_bytes >= 97) & (_bytes <= 122)), _bytes, 32).astype(np.uint32)
 
 
+def has_letters(text: str | None) -> bool:
+    return any(m.group().isalpha() for m in _LETTER.finditer(text or ""))
+
+
 def gram_codes(text: str | None) -> np.ndarray:
     """Buckets of the four-byte n-grams of a text in lower case, with all but letters as spaces."""
     data = np.frombuffer(f"  {text or ''}  ".lower().encode("utf-8", "surrogatepass"), np.uint8)
@@ -53,7 +56,7 @@ class LanguageModel:
 
     def mixture(self, text: str | None) -> list[tuple[str, float]]:
         """The languages of a text with their shares, largest first; none if it has no letters."""
-        if not self.names or not text or not _LETTER.search(text):
+        if not self.names or not has_letters(text):
             return []
         codes = gram_codes(text)
         if len(codes) > BUCKETS:
@@ -67,8 +70,6 @@ class LanguageModel:
         order = np.argsort(-share, kind="stable")
         chosen, share_of, fit = order[:1], np.ones(1), float(n @ np.log(p[:, order[0]]))
         for k in range(1, len(order)):
-            if share[order[k]] < LEAST_SHARE:
-                break
             wider = order[:k + 1]
             shares, better = _estimate(p[:, wider], n)
             if better - fit <= 4 * np.log(n.sum()):  # neighbouring n-grams share bytes: one in four is new
@@ -77,10 +78,9 @@ class LanguageModel:
         best = sorted(zip(-share_of, chosen))
         return [(self.names[i], float(-s)) for s, i in best]
 
-
     def known(self, text: str | None) -> float:
         """The share of a text's n-grams that its languages explain, beside a source that draws all n-grams alike."""
-        if not self.names or not text or not _LETTER.search(text):
+        if not self.names or not has_letters(text):
             return 0.0
         n = np.bincount(gram_codes(text), minlength=BUCKETS)
         codes = np.flatnonzero(n)
