@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest lookup (rows, and estimated bytes) that is broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -29,8 +30,16 @@ class LookupConflict(ValueError):
     """A lookup key maps to more than one value."""
 
 
-def estimated_row_bytes(df: DataFrame) -> int:
-    return sum(f.dataType.defaultSize() if hasattr(f.dataType, "defaultSize") else 16 for f in df.schema.fields) + 8
+def row_bytes(df: DataFrame) -> Column:
+    """About how much memory a row takes: its text and bytes as long as they are, and 16 bytes per column."""
+    size = F.lit(8 + 16 * len(df.columns)).cast("bigint")
+    for f in df.schema.fields:
+        kind = f.dataType.simpleString()
+        if kind in ("string", "binary"):
+            size = size + F.coalesce(F.octet_length(f.name), F.lit(0))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            size = size + F.coalesce(F.octet_length(F.to_json(f.name)), F.lit(0))
+    return size
 
 
 def unique_lookup(df: DataFrame, keys: Sequence[str], what: str,
@@ -38,19 +47,18 @@ def unique_lookup(df: DataFrame, keys: Sequence[str], what: str,
     """Distinct lookup rows, failing on a key with two different rows.
 
     Returns the distinct rows and whether they are small enough to broadcast:
-    the row count is measured by the same aggregation that checks conflicts,
-    and the bytes are estimated from it and the schema.
+    rows and bytes are measured by the same aggregation that checks conflicts.
     """
     distinct = df.distinct()
     stats = (
-        distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.count(F.lit(1)).alias("keys"), F.max("n").alias("worst"))
+        distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes(distinct)).alias("bytes"))
+        .agg(F.count(F.lit(1)).alias("keys"), F.max("n").alias("worst"), F.sum("bytes").alias("bytes"))
         .first()
     )
     if stats["worst"] is not None and stats["worst"] > 1:
         raise LookupConflict(f"{what}: a key of {list(keys)} has {stats['worst']} different rows")
     rows = stats["keys"] or 0
-    return distinct, rows <= max_rows and rows * estimated_row_bytes(distinct) <= max_bytes
+    return distinct, rows <= max_rows and (stats["bytes"] or 0) <= max_bytes
 
 
 def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
@@ -60,8 +68,8 @@ def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Broadcast `df` only if its measured size is under the limits."""
-    rows = df.count()
-    if rows <= max_rows and rows * estimated_row_bytes(df) <= max_bytes:
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes")).first()
+    if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -255,9 +255,9 @@ def order_rows(survivors: DataFrame, carry: tuple[str, ...] = (), obj: LoadObjec
     )
 
 
-def raw_rows(tagged: DataFrame, ctx: RunContext, obj: LoadObject = ORDERS) -> DataFrame:
-    """Typed raw lines with lineage for the valid rows of `order_rows`."""
-    typed = tagged.where(F.col("__kind") == "raw").select(*obj.typed(), F.nullif("intgtn_fbrc_msg_id", F.lit("")).alias("intgtn_fbrc_msg_id"))
+def raw_rows(tagged: DataFrame, ctx: RunContext, obj: LoadObject = ORDERS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed raw lines with lineage for the valid rows of `order_rows`, and the columns they carry along."""
+    typed = tagged.where(F.col("__kind") == "raw").select(*carry, *obj.typed(), F.nullif("intgtn_fbrc_msg_id", F.lit("")).alias("intgtn_fbrc_msg_id"))
     lineage = {
         "src_sys_upd_ts": F.lit(None).cast("timestamp"),
         "src_sys_ky": F.lit(ctx.source_key).cast("string"),
@@ -269,12 +269,12 @@ def raw_rows(tagged: DataFrame, ctx: RunContext, obj: LoadObject = ORDERS) -> Da
         "fl_nm": F.lit(ctx.file_name).cast("string"),
         "ld_jb_nr": F.lit(ctx.batch_id),
     }
-    return typed.select(*obj.columns, "intgtn_fbrc_msg_id", *[v.alias(k) for k, v in lineage.items()]).select(
-        *raw_schema(obj).fieldNames()
+    return typed.select(*carry, *obj.columns, "intgtn_fbrc_msg_id", *[v.alias(k) for k, v in lineage.items()]).select(
+        *raw_schema(obj).fieldNames(), *carry
     )
 
 
-def error_rows(tagged: DataFrame, ctx: RunContext, obj: LoadObject = ORDERS) -> DataFrame:
+def error_rows(tagged: DataFrame, ctx: RunContext, obj: LoadObject = ORDERS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Untyped error rows (empty text as NULL) with code, message and run stamps."""
     errs = tagged.where(F.col("__kind") == "error")
     return errs.select(
@@ -282,7 +282,7 @@ def error_rows(tagged: DataFrame, ctx: RunContext, obj: LoadObject = ORDERS) ->
         "intgtn_fbrc_msg_id",
         F.lit(ctx.run_time).cast("timestamp").alias("ins_gmt_ts"),
         F.lit(ctx.batch_id).alias("ld_jb_nr"),
-        "err_msg", "err_cd", "payload",
+        "err_msg", "err_cd", "payload", *carry,
     )
 
 
