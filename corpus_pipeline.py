@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierload.llm.common import stored
+from tierload.llm.common import column, stored
 from tierload.llm.decontaminate import without_contaminated
 from tierload.llm.language import in_known_language, learn_from_documents
 from tierload.llm.line_dedup import dedup_lines
@@ -26,12 +26,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops lines that repeat an earlier line, and documents of which nothing is left then."""
+    """Drops lines that repeat an earlier line, and documents of which nothing is left then; null texts stay. `n_chars` follows, if there."""
     out = dedup_lines(docs)
-    removed = F.col(out.columns[-1])
-    return out.where((removed == 0) | (F.trim("text") != "")) \
-              .withColumn("n_chars", F.when(removed == 0, F.col("n_chars")).otherwise(F.length("text"))) \
-              .select(*docs.columns)
+    removed = column(out, out.columns[-1])
+    out = out.where((removed == 0) | (F.trim("text") != ""))
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.when(removed == 0, F.col("n_chars")).otherwise(F.length("text")))
+    return out.select(*[column(docs, c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
