@@ -58,6 +58,9 @@ PAIRS = {
     "split_record": (jobs.split_record, ref.SPLIT_PARTNER_LINES),
     "align_to_schema": (jobs.align_to_schema, ref.ALIGNED_PARTNER_LINES),
     "drift_projection": (jobs.drift_projection, ref.DRIFT_PROJECTED_LINES),
+    "aged_inventory": (jobs.aged_inventory, ref.AGED_INVENTORY),
+    "channel_inventory_split": (jobs.channel_inventory_split, ref.CHANNEL_INVENTORY_SPLIT),
+    "partner_compensation_base": (jobs.partner_compensation_base, ref.PARTNER_COMPENSATION_BASE),
     "schema_drift_report": (jobs.schema_drift_report, ref.PARTNER_FILE_PROFILE),
 }
 

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierload.operators.versions import tier_at
+
 TOP_K_BUCKETS = 64
 OFFSET_BLOCK = 1 << 20  # offsets per block of the prefix scan
 
@@ -159,3 +161,16 @@ def duplicate_messages(history: DataFrame) -> DataFrame:
         F.count(F.when(F.col("__earliest") < F.col("__latest"), 1)).alias("resent_payloads"),
         (F.sum("__rows") - F.sum("__full")).cast("bigint").alias("exact_repeat_rows"),
     )
+
+
+def sales_by_tier(lines: DataFrame, versions: DataFrame, amount: str = "OPE_AVG_Rate_Amount_USD") -> DataFrame:
+    """Lines and USD amounts per partner, fiscal month and the tier the partner had on the day of the order.
+
+    The amount is NULL if no line has one; `unconverted_lines` counts those without.
+    """
+    keys = ["ptnr_id", "fiscal_year", "fiscal_month"]
+    daily = lines.groupBy(*keys, "crt_dt").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum(amount).alias("usd_amount"), F.count_if(F.col(amount).isNull()).alias("unconverted_lines"))
+    return tier_at(daily, versions, "ptnr_id", "crt_dt").groupBy(*keys, "tier").agg(
+        F.sum("line_count").alias("line_count"), F.sum("usd_amount").cast("decimal(30,2)").alias("usd_amount"),
+        F.sum("unconverted_lines").alias("unconverted_lines"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FLAG = "dl_load_flag"
@@ -116,6 +116,23 @@ def as_of(versions: DataFrame, at: datetime, key: str = PARTNER_KEY,
     return out.select(key, *[F.col(f"__s.{c}").alias(c) for c in attrs], F.col(f"__s.{LOAD_DATE}").alias(LOAD_DATE))
 
 
+def tier_at(lines: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
+    """`lines` with the `tier` of the version that `as_of` gives for each line's partner at 00:00 UTC on its `day`.
+
+    Lines and versions are put in order of time per partner, and each line takes
+    the last version before it, so no line meets all versions of its partner.
+    Sum lines per partner and day first: a partner's rows are sorted in one task.
+    """
+    order = [LOAD_DATE, "src_sys_upd_ts", *PARTNER_ATTRS]
+    loaded = versions.where(F.col(PARTNER_KEY).isNotNull()).groupBy(F.col(PARTNER_KEY).alias(key), F.col(LOAD_DATE).alias("__at")).agg(
+        F.max(F.struct(*order)).alias("__version"))
+    asked = lines.withColumns({"__at": F.col(day).cast("timestamp"), "__line": F.lit(True)})
+    before = Window.partitionBy(key).orderBy(F.col("__at").asc_nulls_first(), F.col("__line").asc_nulls_first()) \
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = asked.unionByName(loaded, allowMissingColumns=True).withColumn("__version", F.last("__version", ignorenulls=True).over(before))
+    return found.where("__line").select(*lines.columns, F.col("__version.tier").alias("tier"))
+
+
 def not_current(changes: DataFrame, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct incoming records whose values are not a current version.
 

@@ -9,7 +9,7 @@ source key) are the module constants below.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from tierload.operators import enrich as en
 from tierload.operators import quality as qa
 from tierload.operators import reports as rp
 from tierload.operators import reshape as rs
+from tierload.operators import stock as sk
 from tierload.operators import versions as vs
 from tierload.plans import loads
 from tierload.plans.replay import replay_batches
@@ -37,6 +38,7 @@ RUN_TIME = datetime(2024, 7, 15, tzinfo=timezone.utc)
 ORDER_CONTEXT = RunContext(job_name="ORDJB900", run_time=RUN_TIME, object_name="ord_orders",
                            source_key="ORD_ORDERS", file_name="ord_orders_history")
 PARTNER_AS_OF = datetime(2023, 12, 1, tzinfo=timezone.utc)
+STOCK_DAY = date(2024, 7, 1)
 LANDING_MARKER = "heartbeat"
 COLUMN_MAP = [
     ("ord_id", "order_id"), ("ln_nr", "line_nr"), ("sold_to_id", "account_id"),
@@ -357,6 +359,14 @@ def refined_to_enriched(spark, tables_dir):
     return table.read(spark)
 
 
+def partner_compensation_base(spark, tables_dir):
+    """Refined sales in USD per partner and fiscal month, at the tier the partner had when the order was created."""
+    lines = dd.keep_first(_table(spark, tables_dir, "order_refined"), ["ord_id", "ln_nr"], ["ins_gmt_ts", "ld_jb_nr"], latest=True)
+    lines = en.calendar_enrich(lines, _table(spark, tables_dir, "fiscal_calendar"), fields=["fiscal_year", "fiscal_month"])
+    lines = en.currency_convert(lines, _table(spark, tables_dir, "exchange_rates"), ["AVG"])
+    return rp.sales_by_tier(lines, _table(spark, tables_dir, "partner_versions"))
+
+
 def custom_sql_load(spark, tables_dir):
     """The history-to-raw load storing what a user's SQL makes of the valid rows, in a table of its own columns."""
     history, audit = _table(spark, tables_dir, "msg_history", heavy=True), _table(spark, tables_dir, "load_audit")
@@ -487,6 +497,35 @@ def schema_drift_report(spark, tables_dir):
     return dl.drift_report(lines, headers)
 
 
+def _stock_and_lines(spark, tables_dir):
+    """Stock per product by the partners' valid inventory lines, and the current order lines."""
+    checked = dl.partner_rules(dl.align(*_feed(spark, tables_dir)))
+    stock = sk.partner_stock(dl.type_partner_rows(checked.where("is_valid")), STOCK_DAY)
+    order = ["ins_gmt_ts", "ld_jb_nr", "intgtn_fbrc_msg_id"]
+    raw = _table(spark, tables_dir, "order_raw").select(*loads.BUSINESS_COLUMNS, *order)
+    return stock, dd.keep_first(raw, ["ord_id", "ln_nr"], order, latest=True)
+
+
+def aged_inventory(spark, tables_dir):
+    """Stock held by partners, by the age of the newest shipments that account for it."""
+    return sk.aged_stock(*_stock_and_lines(spark, tables_dir), STOCK_DAY)
+
+
+def channel_inventory_split(spark, tables_dir):
+    """Stock held by partners, split between sales channels by what each sold in the last 90 days.
+
+    The coefficients are written as a table, and the split is written from it."""
+    partners = vs.current_snapshot(_table(spark, tables_dir, "partner_versions"))
+    shares = sk.channel_shares(*_stock_and_lines(spark, tables_dir), partners, STOCK_DAY)
+    root = new_work_dir(spark, "channel_inventory")
+    coefficients = VersionedTable(f"{root}/coefficients", shares.schema)
+    coefficients.write_version(spark, shares)
+    split = coefficients.read(spark).select("product", "channel", "coefficient", (F.col("coefficient") * F.col("stock")).alias("split_qty"))
+    table = VersionedTable(f"{root}/split", split.schema)
+    table.write_version(spark, split)
+    return table.read(spark)
+
+
 # ------------------------------------------------------------ message log
 
 

@@ -660,3 +660,58 @@ WHERE NOT EXISTS (
     AND h.key_2 IS NOT DISTINCT FROM k.key_2 AND h.key_3 IS NOT DISTINCT FROM k.key_3)
 GROUP BY ALL
 """
+
+# Stock per product on 1 July 2024, by the partners' latest inventory, and the current order lines.
+_STOCK_AND_LINES = f"""
+WITH valid AS (
+  SELECT DISTINCT ptnr_id, sku, CAST(snapshot_dt AS DATE) AS snapshot_dt, TRY_CAST(on_hand_qty AS INTEGER) AS on_hand_qty,
+         TRY_CAST(unit_cost AS DOUBLE) AS unit_cost, crncy, warehouse, file_name
+  FROM ({ALIGNED_PARTNER_LINES})
+  WHERE ptnr_id <> '' AND sku <> '' AND regexp_full_match(snapshot_dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(snapshot_dt AS DATE) <= DATE '2024-07-01'
+    AND (on_hand_qty = '' OR regexp_full_match(on_hand_qty, '[+-]?[0-9]+') AND TRY_CAST(on_hand_qty AS INTEGER) IS NOT NULL)
+    AND (unit_cost = '' OR regexp_full_match(unit_cost, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))),
+stock AS (
+  SELECT regexp_replace(sku, '-[^-]*$', '') AS product, sum(coalesce(on_hand_qty, 0)) AS stock
+  FROM (SELECT * FROM valid QUALIFY snapshot_dt = max(snapshot_dt) OVER (PARTITION BY ptnr_id))
+  GROUP BY 1 HAVING sum(coalesce(on_hand_qty, 0)) > 0),
+lines AS (SELECT *, regexp_replace(sku, '-[^-]*$', '') AS product FROM ({ORDER_CURRENT_STATE}) WHERE qty > 0 AND net_amt > 0)"""
+
+AGED_INVENTORY = f"""{_STOCK_AND_LINES},
+days AS (SELECT product, crt_dt, sum(qty) AS shipped FROM lines WHERE ship_flg AND crt_dt <= DATE '2024-07-01' GROUP BY ALL),
+filled AS (
+  SELECT product, DATE '2024-07-01' - crt_dt AS age,
+         greatest(0, least(shipped, stock - coalesce(sum(shipped) OVER (
+           PARTITION BY product ORDER BY crt_dt DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))) AS taken
+  FROM days JOIN stock USING (product)),
+parts AS (
+  SELECT product, CASE WHEN age <= 30 THEN 1 WHEN age <= 60 THEN 2 WHEN age <= 90 THEN 3 ELSE 4 END AS bucket_nr, taken FROM filled
+  UNION ALL
+  SELECT product, 0, stock - coalesce((SELECT sum(taken) FROM filled f WHERE f.product = s.product), 0) FROM stock s)
+SELECT product, bucket_nr::INTEGER, sum(taken)::BIGINT FROM parts GROUP BY product, bucket_nr HAVING sum(taken) > 0
+"""
+
+CHANNEL_INVENTORY_SPLIT = f"""{_STOCK_AND_LINES},
+sold AS (
+  SELECT product, coalesce(tier, 'NONE') AS channel, sum(qty) AS qty
+  FROM lines LEFT JOIN ({PARTNER_CURRENT_SNAPSHOT}) p ON p.partner_id = ptnr_id
+  WHERE crt_dt BETWEEN DATE '2024-07-01' - 89 AND DATE '2024-07-01' GROUP BY ALL),
+shares AS (
+  SELECT product, channel, qty FROM stock JOIN sold USING (product)
+  UNION ALL
+  SELECT s.product, a.channel, a.qty FROM stock s, (SELECT channel, sum(qty) AS qty FROM sold GROUP BY channel) a
+  WHERE s.product NOT IN (SELECT product FROM sold))
+SELECT product, channel, qty::DOUBLE / sum(qty) OVER (PARTITION BY product) AS coefficient,
+       qty::DOUBLE / sum(qty) OVER (PARTITION BY product) * stock AS split_qty
+FROM shares JOIN stock USING (product)
+"""
+
+PARTNER_COMPENSATION_BASE = f"""
+WITH enriched(ord_id, ln_nr, ord_typ, ord_sts, crt_dt, crncy, net_amt, sku, qty, unit_prc, ship_flg, sold_to_id, ptnr_id, src_sys, ins_gmt_ts, ld_jb_nr,
+              party_id, fiscal_year, fiscal_quarter, fiscal_month, valid, rate, usd) AS ({ENRICHED_LINES}),
+tiered AS (
+  SELECT e.*, (SELECT first(tier ORDER BY {_PARTNER_ORDER}) FROM partner_versions
+               WHERE partner_id = e.ptnr_id AND dl_load_date <= e.crt_dt::TIMESTAMP AT TIME ZONE 'UTC') AS tier
+  FROM enriched e)
+SELECT ptnr_id, fiscal_year, fiscal_month, tier, count(*), CAST(sum(usd) AS DECIMAL(30,2)), count(*) - count(usd)
+FROM tiered GROUP BY ptnr_id, fiscal_year, fiscal_month, tier
+"""

@@ -8,8 +8,9 @@ alone, no reader sees half of one, and what a failed write left never counts.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from tierload.sources.tables import conform, list_dirs, path_exists
 
 VERSION, PART, PIECE = "version", "part", "piece"
+EMPTY = "__empty"  # the piece that marks a part without rows
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class PartedTable:
         found = {}
         for n in self.versions(spark):
             if upto is None or n <= upto:
-                found |= {d.split("=", 1)[1]: n for d in list_dirs(spark, f"{self.root}/{VERSION}={n}") if d.startswith(f"{PART}=")}
+                found |= {unquote(d.split("=", 1)[1]): n for d in list_dirs(spark, f"{self.root}/{VERSION}={n}") if d.startswith(f"{PART}=")}
         return found
 
     def stored(self, spark: SparkSession, parts: Collection[str] | None = None, upto: int | None = None) -> DataFrame:
@@ -54,20 +56,25 @@ class PartedTable:
         if not held:
             return spark.createDataFrame([], T.StructType(names)).drop(VERSION, PIECE)
         return spark.read.schema(T.StructType(names)).parquet(self.root) \
-                    .where(F.concat_ws("/", PART, VERSION).isin(held)).drop(VERSION, PIECE)
+                    .where(F.concat_ws("/", PART, VERSION).isin(held) & (F.col(PIECE) != EMPTY)).drop(VERSION, PIECE)
 
     def read(self, spark: SparkSession, parts: Collection[str] | None = None, upto: int | None = None) -> DataFrame:
         return self.stored(spark, parts, upto).drop(PART)
 
-    def replace(self, spark: SparkSession, rows: DataFrame, piece: Column | None = None, version: int | None = None) -> int:
+    def replace(self, spark: SparkSession, rows: DataFrame, piece: Column | None = None, version: int | None = None,
+                emptied: Collection[str] = ()) -> int:
         """Make `rows` the whole content of every part that they belong to; returns the number of the new version.
 
-        Rows of a part that share a `piece` make one file. An explicit version
+        Rows of a part that share a `piece` make one file. Parts named in
+        `emptied` have no rows any more. An explicit version
         makes the write repeatable: a retry rewrites what the failed attempt left.
         """
         if version is None:
             version = max([int(d.split("=")[1]) for d in list_dirs(spark, self.root) if d.startswith(f"{VERSION}=")], default=0) + 1
         placed = rows.select("*", self.part_of().alias(PART), (F.lit("0") if piece is None else piece.cast("string")).alias(PIECE))
+        if emptied:
+            marks = spark.createDataFrame([(p, EMPTY) for p in emptied], f"{PART} string, {PIECE} string")
+            placed = placed.unionByName(marks, allowMissingColumns=True)
         content = conform(placed, T.StructType(self.schema.fields + [T.StructField(PART, T.StringType()), T.StructField(PIECE, T.StringType())]))
         content.repartition(PART, PIECE).write.mode("overwrite").option("partitionOverwriteMode", "static") \
                .partitionBy(PART, PIECE).parquet(f"{self.root}/{VERSION}={version}")
@@ -78,6 +85,22 @@ class PartedTable:
         return self.stored(spark).select(PART, "_metadata.file_path", "_metadata.file_size").distinct()
 
 
+def remove_rows(spark: SparkSession, table: PartedTable, marked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write the parts that hold rows to remove anew without them; returns (part, removed_rows, kept_rows) of those parts.
+
+    `marked` adds the boolean column `remove` to rows. All other parts keep
+    their files. The new version counts once it is finished, so a failed run
+    changes nothing. Earlier versions stay in their folders.
+    """
+    counts = marked(table.stored(spark)).groupBy(PART).agg(
+        F.count_if("remove").alias("removed_rows"), F.count_if(~F.col("remove")).alias("kept_rows")).where("removed_rows > 0")
+    found = counts.collect()  # one row per part
+    if found:
+        kept = marked(table.read(spark, [r[PART] for r in found])).where(~F.col("remove")).drop("remove")
+        table.replace(spark, kept, emptied=[r[PART] for r in found if not r["kept_rows"]])
+    return spark.createDataFrame(found, f"{PART} string, removed_rows bigint, kept_rows bigint")
+
+
 def compact(spark: SparkSession, table: PartedTable, target_bytes: int) -> int | None:
     """Merge the files of each part into files near `target_bytes`, without changing a row.
 
