@@ -101,6 +101,9 @@ def test_nearest_of_few_and_none(spark):
     assert neighbours.nearest(df.limit(0), 20, 5).count() == 0
 
 
+PROSE = "A made-up sentence of the usual length, with a comma, as a paragraph of news has it. "
+
+
 @pytest.mark.parametrize("html, want", [
     ("<body><nav><a>Home</a></nav><article><h1>T &amp; U</h1><p>One,\n two<br>three<p><b>four</b></article><footer>x</footer>", "T & U\n\nOne, two three\n\nfour"),
     ("<div class='side-menu'><p>a, b, c, d, e, f, g</p></div><div><p>Text, long.</p><div class=comments><p>nice!</p></div></div>", "Text, long."),
@@ -108,6 +111,9 @@ def test_nearest_of_few_and_none(spark):
     ("<html><head><title>T</title><meta charset=utf-8><body><p>Text, long.", "Text, long."),
     ("<head><style>p {}</style><noscript><img></noscript><template><p>no</p></template><p>Text, long.</p></head>", "Text, long."),
     ("<head><title>T</title>\n Text, <b>long</b>.", "Text, long."),
+    (f"<div><div><p>{PROSE}</p></div><div><div>{f'<p>{PROSE * 3}</p>' * 4}</div></div></div><div class=footer><p>{PROSE}</p></div>",
+     "\n\n".join([PROSE.strip()] + [(PROSE * 3).strip()] * 4)),
+    (f"<article><p>{PROSE * 2}</p></article><article><p>{PROSE}</p></article>", f"{(PROSE * 2).strip()}\n\n{PROSE.strip()}"),
     ("just text", "just text"), ("<div hidden>x</div>", ""), ("", ""), (None, ""), ("<p title='a > b'>1 < 2</p>", "1 < 2"),
 ])
 def test_main_text(html, want):

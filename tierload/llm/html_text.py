@@ -4,8 +4,8 @@ The page is read into a light tree of elements and text blocks. Each paragraph
 earns points for its length and commas, discounted by the share of it that is
 links, and passes them to the elements around it, halved at each step up. The
 element with most points holds the article; if it lies in an `article` or
-`main` element, that whole element is taken, else the siblings that score well
-beside it. Menus, notices and the like never count, wherever they stand.
+`main` element, that whole element is taken. What scores well or reads as prose
+beside it, or beside an element around it, belongs to the article as well. Menus, notices and the like never count, wherever they stand.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ ASIDE_NAMES = re.compile(
     r"navigation|newsletter|notices?|pagination|pager|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|"
     r"subscribe|subscription|toolbar|widget)(?:$|[\s_-])", re.I)
 
+PROSE = 80  # characters of a paragraph that belongs to the article wherever it stands beside it
+
 
 class _Page:
     """Elements (parent, tag, whether set aside, points) and text blocks (element, text) of a page, in page order."""
@@ -51,6 +53,7 @@ class _Page:
     def __init__(self, html: str):
         self.parent, self.tag, self.out, self.points = [-1], ["#page"], [False], [0.0]
         self.blocks: list[tuple[int, str]] = []
+        self.prose: set[int] = set()  # elements with a paragraph that reads as text of the article
         self._open, self._text, self._links, self._in_link = [0], [], 0, 0
         at = 0
         while token := TOKEN.search(html, at):
@@ -85,7 +88,10 @@ class _Page:
             node = next(n for n in reversed(self._open) if self.tag[n] in BLOCK or n == 0)
             if text:
                 self.blocks.append((node, text))
-                points = (1 + text.count(",") + len(text) / 100) * (1 - min(1.0, self._links / len(raw)))
+                linked = min(1.0, self._links / len(raw))
+                points = (1 + text.count(",") + len(text) / 100) * (1 - linked)
+                if self.tag[node] == "p" and len(text) >= PROSE and linked < 0.25:
+                    self.prose.update(self._open)
                 up = self.parent[node] if self.tag[node] in ("p", "pre", "li", "h1", "h2", "h3") else node
                 while up >= 0:
                     self.points[up] += points
@@ -144,17 +150,15 @@ class _Page:
         return path
 
     def article(self) -> str:
-        """Blocks of the best element, and of its siblings that belong to it, joined by empty lines."""
+        """Blocks of the best element and of what belongs to it beside it or beside an element around it, joined by empty lines."""
         if not self.blocks:
             return ""
         best = max(range(len(self.points)), key=lambda n: (self.points[n], -n))
         whole = [n for n in self._path(best) if self.tag[n] in ("article", "main")]
-        if whole:
-            kept = {whole[-1]}
-        else:
-            beside = self.parent[best]
-            kept = {best} | {n for n in range(len(self.tag)) if self.parent[n] == beside >= 0
-                             and (self.points[n] >= self.points[best] / 5 or self.tag[n] in ("p", "h1"))}
+        top = whole[-1] if whole else best
+        around, least = set(self._path(self.parent[top])), self.points[best] / 5
+        kept = {top} | {n for n in range(len(self.tag)) if self.parent[n] in around - {-1} and n not in around
+                        and (self.points[n] >= least or not whole and (n in self.prose or self.tag[n] in ("p", "h1")))}
         return "\n\n".join(text for node, text in self.blocks if not kept.isdisjoint(self._path(node)))
 
 

@@ -27,7 +27,6 @@ from tierload.sources.tables import read_parquet_table
 PER_GRADE = 4000        # labelled documents per grade to learn from, on average
 LEAST_DOCUMENTS = 5     # in which a feature must occur
 LEAST_SHIFT = 5.0       # of a feature's mean grade from that of all, in standard errors
-MOST_FEATURES = 20_000  # in the model, those of the largest shift
 PIECE = 5
 TABLE_BITS = 22
 
@@ -139,7 +138,7 @@ def learn_severity(docs: DataFrame, labels: DataFrame, grade: str, key: str = "d
     telling = sample.mapInPandas(occurring, "feature bigint, n bigint, grades double") \
                     .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("grades").alias("grades")) \
                     .where((F.col("n") >= LEAST_DOCUMENTS) & (shift >= LEAST_SHIFT)) \
-                    .orderBy(shift.desc(), "feature").limit(MOST_FEATURES).select("feature").toArrow()
+                    .select("feature").toArrow()  # at most what the bounded sample of labelled texts holds
     model = OrdinalModel(grades, np.zeros(len(grades) - 1), np.sort(telling["feature"].to_numpy().view(np.uint64)), np.zeros(len(telling)))
 
     def rows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
