@@ -182,9 +182,5 @@ def refined_reconciliation(raw: DataFrame, refined: DataFrame, audit: DataFrame,
         total("surplus", "surplus_rows"))
 
 
-def empty_audit(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], AUDIT_SCHEMA)
-
-
 def select_audit(df: DataFrame, columns: Sequence[str] = AUDIT_COLUMNS) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in AUDIT_SCHEMA.fields if f.name in columns])

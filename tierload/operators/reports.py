@@ -143,8 +143,11 @@ def partition_report(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFram
 
 def duplicate_messages(history: DataFrame) -> DataFrame:
     """Per history batch: rows, distinct payloads, payloads re-sent after an
-    earlier load, and rows that repeat another row of the batch exactly."""
-    per_row = history.groupBy("ld_jb_nr", "payload", "intgtn_fbrc_msg_id", "ins_gmt_ts").agg(
+    earlier load, and rows that repeat another row of the batch exactly.
+
+    Payloads are told apart by their SHA-256, so no text is shuffled."""
+    hashed = history.withColumn("payload", F.unhex(F.sha2("payload", 256)))
+    per_row = hashed.groupBy("ld_jb_nr", "payload", "intgtn_fbrc_msg_id", "ins_gmt_ts").agg(
         F.count(F.lit(1)).alias("__n")
     )
     per_payload = per_row.groupBy("ld_jb_nr", "payload").agg(

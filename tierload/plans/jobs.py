@@ -286,7 +286,7 @@ def json_quarantine(spark, tables_dir):
     hist = _table(spark, tables_dir, "msg_history", heavy=True)
     rows = doc.quarantine(hist, keep=["intgtn_fbrc_msg_id", "ins_gmt_ts", "ld_jb_nr"])
     table = LayerTable(new_work_dir(spark, "quarantine"), rows.schema)
-    table.write_batches(rows)
+    table.write_batches(rows, rebalance=True)  # rows of all batches at once
     return table.read(spark)
 
 

@@ -13,7 +13,6 @@ are never overwritten.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -203,10 +202,3 @@ class VersionedTable:
 
     def read_version(self, spark: SparkSession, number: int) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.version_path(number))
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
