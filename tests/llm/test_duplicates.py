@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tierload.llm.line_dedup import dedup_lines, line_buckets, same_line, segment_buckets, within_edits
 from tierload.llm.near_duplicates import near_duplicates, probability_jaccard, registers, similarity, without_near_duplicates
+from tierload.session import new_work_dir
 
 DOC = "doc_id long, text string, copy string, row string"
 
@@ -66,6 +68,22 @@ def test_lines_within_reach_share_a_bucket_and_pass_the_sketch(edits):
         assert apart[0] <= 2 * edits and apart[1] + apart[2] <= 4 * edits
 
 
+def test_a_line_has_hardly_more_buckets_than_segments():
+    rng = random.Random(5)
+    lines = ["".join(rng.choices("abcdefgh ", k=rng.randrange(40, 150))) for _ in range(300)]
+    buckets, _ = segment_buckets(lines, 2)
+    assert 3 <= np.mean([len(set(b)) for b in buckets]) < 5
+
+
+def test_removing_repeated_lines_leaves_only_the_result_on_disk(spark):
+    folder = Path(new_work_dir(spark, "x").removeprefix("file:")).parent
+    before = set(folder.glob("*"))
+    line = "a line that is long enough to be compared with others"
+    docs = spark.createDataFrame([(1, line), (2, line + "!"), (3, line + "?\nnew")], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in dedup_lines(docs).collect()} == {1: line, 2: "", 3: "new"}
+    assert [p.name.rsplit("-", 1)[0] for p in set(folder.glob("*")) - before] == ["repeated-lines"]
+
+
 def test_repeated_lines_equal_brute_force(spark):
     rng = random.Random(3)
     base = ["".join(rng.choices("abcdefgh ", k=rng.randrange(32, 50))).strip().ljust(32, "x") for _ in range(25)]

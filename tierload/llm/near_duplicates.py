@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierload.llm.common import column, row_key, sized, stored
-from tierload.llm.links import linked_classes, with_texts
+from tierload.llm.links import linked_classes, similar_pairs
 from tierload.llm.words import Words, blocks, mix
 from tierload.sources.tables import read_parquet_table
 
@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype=float)
 
     def verify(pairs: DataFrame) -> DataFrame:
-        return with_texts(pairs, rows.select("node", "text")).where(alike("text_a", "text_b") >= threshold).select("a", "b")
+        return similar_pairs(pairs, rows.select("node", "text"), lambda a, b: alike(a, b) >= threshold)
 
     classes = linked_classes(signed.select("node", "buckets", "sketch"), verify, can_be_similar(threshold))
     labelled = signed.select("row", "doc_id", "node").join(sized(classes, 24), "node", "left") \
