@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before it kept and returns them
 with the same columns; the last one returns copies in training order.
 `run` writes every stage to the cluster's shared folder, so a stage starts from
-files and a lost executor never costs more than its own tasks.
+files and a lost executor never costs more than its own tasks. A stage's files
+go once the next one is written.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierload.llm.common import column, stored
+from tierload.llm.common import column, forget, stored
 from tierload.llm.decontaminate import without_contaminated
 from tierload.llm.language import in_known_language, learn_from_documents
 from tierload.llm.line_dedup import dedup_lines
@@ -63,5 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the document table."""
     docs = read_parquet_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        before, docs = docs, stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        forget(before)
     return docs

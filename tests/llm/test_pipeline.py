@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import corpus_pipeline as pipeline
 
+from tierload.session import new_work_dir
+
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, `row` string, `a.b` int"
 
 
@@ -54,4 +57,8 @@ def test_stages_on_an_empty_table(spark, tmp_path):
     rows, items = corpus()
     spark.createDataFrame(rows[:1], COLUMNS).where("false").drop("n_chars").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    folder = Path(new_work_dir(spark, "x").removeprefix("file:")).parent
+    before = set(folder.glob("*"))
     assert pipeline.run(spark, str(tmp_path)).count() == 0
+    left = {p.name.rsplit("-", 1)[0] for p in set(folder.glob("*")) - before}
+    assert "mix" in left and not left & {"language", "near-duplicates", "benchmarks"}  # a stage's files go with the next stage
