@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 
@@ -34,3 +35,16 @@ def test_lookups_with_long_text_are_not_broadcast(spark, length, small):
     rows = spark.range(20).selectExpr("id", f"repeat(cast(id % 10 as string), {length}) as text", "array('a') as tags")
     assert unique_lookup(rows, ["id"], "rows", max_bytes=500_000)[1] == small
     assert ("broadcast" in checked_broadcast(rows, max_bytes=500_000)._jdf.queryExecution().logical().toString().lower()) == small
+
+
+def test_a_micro_batch_writes_its_audit_rows_as_one_file(spark, tmp_path):
+    """Thirty landing files made up for the test."""
+    source, root = tmp_path / "incoming", f"{tmp_path}/tables"
+    source.mkdir()
+    for i in range(30):
+        (source / f"f{i:02}.txt").write_text("line\n" * (i + 1))
+    ctx = RunContext("LAND", datetime(2024, 8, 1, tzinfo=timezone.utc))
+    sj.land_file_stream(spark, str(source), f"{tmp_path}/archive", root, f"{tmp_path}/checkpoint", ctx, files_per_trigger=30)
+    assert {r.file_name: r.lines_landed for r in sj.landed_files(spark, root).collect()} == {f"f{i:02}.txt": i + 1 for i in range(30)}
+    assert len(list(Path(root, sj.STREAM_AUDIT).rglob("*.parquet"))) == 1
+    assert not list(source.glob("*.txt"))
