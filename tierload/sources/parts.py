@@ -92,11 +92,12 @@ def remove_rows(spark: SparkSession, table: PartedTable, marked: Callable[[DataF
     their files. The new version counts once it is finished, so a failed run
     changes nothing. Earlier versions stay in their folders.
     """
-    counts = marked(table.stored(spark)).groupBy(PART).agg(
+    rows = table.stored(spark)  # its folders are listed once for both passes
+    counts = marked(rows).groupBy(PART).agg(
         F.count_if("remove").alias("removed_rows"), F.count_if(~F.col("remove")).alias("kept_rows")).where("removed_rows > 0")
     found = counts.collect()  # one row per part
     if found:
-        kept = marked(table.read(spark, [r[PART] for r in found])).where(~F.col("remove")).drop("remove")
+        kept = marked(rows.where(F.col(PART).isin([r[PART] for r in found])).drop(PART)).where(~F.col("remove")).drop("remove")
         table.replace(spark, kept, emptied=[r[PART] for r in found if not r["kept_rows"]])
     return spark.createDataFrame(found, f"{PART} string, removed_rows bigint, kept_rows bigint")
 
