@@ -8,8 +8,9 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tierload.llm.line_dedup import dedup_lines, line_buckets, same_line, segment_buckets, within_edits
+from tierload.llm.line_dedup import dedup_lines, line_buckets, same_line, segment_buckets, within_edits, within_reach
 from tierload.llm.near_duplicates import near_duplicates, probability_jaccard, registers, similarity, without_near_duplicates
 from tierload.session import new_work_dir
 
@@ -118,6 +119,40 @@ def test_long_lines_with_changed_words_share_a_bucket():
     assert joined > 200
 
 
+def test_only_lines_that_may_be_alike_are_compared_if_they_repeat_a_few_words(spark):
+    """Each word of these made-up lines occurs an even number of times, and all lines hold long runs of "the"."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]
+    lines = [" ".join(w for word in ["the", *rng.sample(words, 6)] for w in [word] * 18) for _ in range(60)]
+    changed = [line.replace("the the", "the a", 1) + "s" for line in lines]
+    _, sketch = line_buckets(lines + changed, 2)
+    close = within_reach(2)
+    rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(sketch)], "i int, sketch array<bigint>")
+    x, y = rows.alias("x"), rows.alias("y")
+    met = {tuple(r) for r in x.join(y, (F.col("x.i") < F.col("y.i")) & close(F.col("x.sketch"), F.col("y.sketch"))).select("x.i", "y.i").collect()}
+    alike = {(i, i + 60) for i in range(60)}
+    assert all(same_line(lines[i], changed[i], 2) for i in range(60)) and alike <= met
+    assert len(met) < 120 * 119 // 2 // 10
+
+
+def test_the_sketch_lets_pass_all_lines_that_are_the_same(spark):
+    rng = random.Random(9)
+    words = ["a", "the", "of", "字", "line", "words"]
+    pairs = []
+    while len(pairs) < 400:
+        a = " ".join(w for word in rng.choices(words, k=rng.randrange(2, 9)) for w in [word] * rng.randrange(1, 40))
+        b = a.split(" ")
+        for _ in range(rng.randrange(6)):
+            i = rng.randrange(len(b) + 1)
+            b[i:i + rng.randrange(2)] = rng.choice([[], [rng.choice(words)]])
+        b = edited(" ".join(b), rng.choice([0, 1, 2]), rng, "ab 字").strip(" ")
+        if len(b) >= 30 and same_line(a, b, 2):
+            pairs.append((a, b))
+    sketches = line_buckets([line for pair in pairs for line in pair], 2)[1].tolist()
+    rows = spark.createDataFrame(list(zip(sketches[::2], sketches[1::2])), "x array<bigint>, y array<bigint>")
+    assert rows.where(within_reach(2)(F.col("x"), F.col("y"))).count() == len(pairs)
+
+
 def test_long_line_with_a_word_replaced_is_a_repeat(spark):
     rng = random.Random(6)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(500)]
