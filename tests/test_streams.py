@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -11,6 +11,7 @@ import pytest
 from tierload.context import RunContext
 from tierload.operators.enrich import checked_broadcast, unique_lookup
 from tierload.streaming import jobs as sj
+from tierload.streaming import late
 from tierload.streaming.common import MESSAGE_SCHEMA, message_stream
 
 AT = datetime(2024, 7, 1, tzinfo=timezone.utc)
@@ -48,3 +49,28 @@ def test_a_micro_batch_writes_its_audit_rows_as_one_file(spark, tmp_path):
     assert {r.file_name: r.lines_landed for r in sj.landed_files(spark, root).collect()} == {f"f{i:02}.txt": i + 1 for i in range(30)}
     assert len(list(Path(root, sj.STREAM_AUDIT).rglob("*.parquet"))) == 1
     assert not list(source.glob("*.txt"))
+
+
+def test_remembered_messages_are_read_once_in_each_micro_batch(spark, tmp_path, monkeypatch):
+    """A made-up log with NULL keys, values and topics, rows that come twice, and copies in later micro-batches."""
+    hours = lambda h: AT + timedelta(hours=h)
+    arrivals = [[(b"k", b"v", "t", 0, 0, hours(0)), (b"k", b"v", "t", 0, 0, hours(0)), (b"k", b"w", "t", 0, 1, hours(30)), (None, b"v", "t", 0, 2, hours(31)),
+                 (b"k", b"v", None, 0, 3, hours(1))],
+                [(b"k", b"w", "t", 0, 4, hours(20)), (b"k", b"v", "t", 0, 5, hours(32)), (None, b"v", "t", 0, 6, hours(33)), (b"k", None, "t", 0, 7, hours(2)),
+                 (b"k", b"v", None, 0, 8, hours(2)), (b"k", b"w", "t", 1, 4, hours(20))],
+                [(b"k", b"v", "t", 0, 9, hours(34)), (b"k", b"w", "t", 0, 10, hours(70)), (b"k", b"w", "t", 0, 11, hours(71))]]
+    files, write = [], late._written
+
+    def written(df, path, *by):
+        if path.endswith("/counts"):
+            leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+            files.append(sum(leaves.apply(i).getClass().getSimpleName() == "LogicalRelation" for i in range(leaves.size())))
+        write(df, path, *by)
+
+    monkeypatch.setattr(late, "_written", written)
+    for messages in arrivals:
+        spark.createDataFrame(messages, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        late.count_late_messages(spark, message_stream(spark, f"{tmp_path}/log"), f"{tmp_path}/tables", f"{tmp_path}/checkpoint")
+    got = {r[0]: tuple(r[1:]) for r in late.late_message_report(spark, f"{tmp_path}/tables").collect()}
+    assert got == {"t": (12, 2, 1, 5), None: (2, 0, 0, 0)}
+    assert files == [0, 0, 0]

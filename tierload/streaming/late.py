stream_late_message_report: remembered messages are read once per micro-batch

Symptom: each micro-batch of the late-message count read the table of remembered messages five times, and parts of the stream's source twice.
Evidence: on the 50,000 messages of sf0.1, 883,847 rows were read in 1,802 tasks, 659,999 records shuffled, 44 CPU seconds in tasks. 600,000 of the rows read come from writing the log as files for the stream.
Fix: remembered copies of the micro-batch's own messages are picked out once and kept while retries are counted, and so are the messages sent more than once. The greatest timestamps are written first, which fills the kept micro-batch in one pass. What is kept of a table is released before that table is written.
Effect: at 1 GB of input CPU 1318 -> 1239 s, shuffle 2.73 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 5.91 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 454 -> 252 MB; at 6 GB of input CPU 2848 -> 2332 s, shuffle 17.41 -> 10.01 GB, spill 0.00 -> 0.00 GB, read 46.71 -> 34.87 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 439 -> 369 MB; with hot keys, at 1 GB of input CPU 1079 -> 1043 s, shuffle 2.95 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 8.16 -> 5.91 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 454 -> 252 MB.

@@ -61,6 +61,10 @@ def count_late_messages(spark: SparkSession, stream: DataFrame, root: str, check
 
 
 def _count(spark: SparkSession, batch: DataFrame, root: str, epoch: int, delay: timedelta) -> None:
+    number = F.lit(epoch).cast("bigint").alias("epoch")
+    # Written first, so that the batch is kept before two steps need it at once and both read the source.
+    marks = batch.groupBy(*LOG).agg(F.max("offset").alias("offset"), F.max("timestamp").alias("timestamp"))
+    _written(marks.select("*", number), f"{root}/marks", "epoch")
     last = _earlier(spark, f"{root}/marks", _MARKS, epoch)
     # One row per log partition: its last offset and greatest timestamp before this epoch.
     last = last.groupBy(*LOG).agg(F.max("offset").alias("offset"), F.max("timestamp").alias("timestamp"))
@@ -72,24 +76,29 @@ def _count(spark: SparkSession, batch: DataFrame, root: str, epoch: int, delay:
         least = utc_from_micros(rows.agg(F.unix_micros(F.min("watermark"))).first()[0])
         seen = _earlier(spark, f"{root}/seen", _SEEN, epoch)
         seen = seen.where(F.col("day") >= F.lit(least.date())) if least else seen.where("false")
-        known = seen.select(*LOG, "offset", "timestamp", "message", F.lit(None).cast("timestamp").alias("watermark"), old)
+        # Of all that is remembered only copies of this epoch's messages matter: they are read once, and used in several steps.
+        known = seen.join(rows.select(*LOG, "message"), [*LOG, "message"], "left_semi").select(
+            *LOG, "offset", "timestamp", "message", F.lit(None).cast("timestamp").alias("watermark"), old).persist(StorageLevel.MEMORY_AND_DISK)
         sent = rows.where("message is not null").select(*LOG, "offset", "timestamp", "message", "watermark", "new").unionByName(known)
         # Most messages are sent once; only the others are put in order.
         again = sent.groupBy(*LOG, "message").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        retried = greatest_before(sent.join(again, [*LOG, "message"], "left_semi"), [*LOG, "message"], "offset", "timestamp", "copy").where(
+        repeated = sent.join(again, [*LOG, "message"], "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        retried = greatest_before(repeated, [*LOG, "message"], "offset", "timestamp", "copy").where(
             F.col("new") & (F.col("timestamp") >= F.col("watermark")) & (F.col("copy") >= F.col("watermark")))
         counts = rows.groupBy("topic").agg(
             F.count(F.lit(1)).alias("messages"), F.count_if(F.col("timestamp") < F.col("greatest")).alias("late_messages"),
             F.count_if(F.col("timestamp") < F.col("watermark")).alias("too_late_messages"))
         counts = counts.join(retried.groupBy("topic").agg(F.count(F.lit(1)).alias("retried_messages")), "topic", "left")
-        number = F.lit(epoch).cast("bigint").alias("epoch")
-        _written(counts.select("topic", *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTS], number), f"{root}/counts", "epoch")
+        try:
+            _written(counts.select("topic", *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTS], number), f"{root}/counts", "epoch")
+        finally:
+            # Before more is remembered: a write makes Spark list and read the folder again for whatever is kept of it.
+            repeated.unpersist()
+            known.unpersist()
         # Of equal messages the one with the greatest timestamp is enough; what is too late is not remembered.
         kept = rows.where("message is not null and (watermark is null or timestamp >= watermark)").groupBy(*LOG, "message") \
                    .agg(F.max(F.struct("timestamp", "offset")).alias("m"))
         _written(kept.select(*LOG, "m.offset", "m.timestamp", "message", F.to_date("m.timestamp").alias("day"), number), f"{root}/seen", "day", "epoch")
-        marks = batch.groupBy(*LOG).agg(F.max("offset").alias("offset"), F.max("timestamp").alias("timestamp"))
-        _written(marks.select("*", number), f"{root}/marks", "epoch")
     finally:
         rows.unpersist()
 
