@@ -40,6 +40,21 @@ def test_each_object_loads_by_its_description(spark, tmp_path):
     assert (raw.ord_id, raw.ln_nr, raw.qty, raw.ship_flg, raw.ctry) == ("A", 1, 1, None, "DE")
 
 
+def test_each_object_reads_the_log_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for batch in rows:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [("ord-shipments", i, message(f"A{i}")) for i in range(5)] + [("ord-returns", 0, None), (None, 1, message("B"))]
+    messages = spark.createDataFrame(rows, "topic string, offset bigint, value binary").coalesce(1)
+    spread = messages.mapInArrow(counted, messages.schema).repartition(4)  # as a log that comes as one file is
+    loads.load_objects(spark, spread, str(tmp_path), CONTEXT)
+    assert read.value == 3 * len(rows)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_own_sql_defines_the_target(spark, data_root, folder):
     jobs.history_to_raw(spark, f"{data_root}/{folder}").createOrReplaceTempView("temp_view")
